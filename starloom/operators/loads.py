@@ -78,7 +78,7 @@ class TableStore:
     # -- reads ------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read
-        if name in self.schemas and not self.partitions.get(name):
+        if name in self.schemas:
             reader = reader.schema(self.schemas[name])
         return reader.parquet(self.path(name))
 
