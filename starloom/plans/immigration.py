@@ -40,8 +40,7 @@ FACT_IMMIGRATION_COLUMNS = (
 # Code used for a state code that the state list does not hold.
 OTHER_STATE_CODE = "99"
 
-# Largest dimension, in rows, that the arrivals query broadcasts (country
-# codes and arrival days; both are bounded by calendars and code lists).
+# Largest Gini table, in rows, that the arrivals query broadcasts.
 DIMENSION_BROADCAST_ROWS = 1_000_000
 
 
@@ -125,6 +124,27 @@ def _rounded_tenths_mean(total: Column, n: Column) -> Column:
     return F.when(n > 0, F.signum(total) * q / 10.0).cast("double")
 
 
+def reduce_arrivals(fact: DataFrame) -> DataFrame:
+    """Fact rows reduced to one row per (residence code, arrival day) with
+    their row count and non-NULL id count; a partial aggregation, so even a
+    country holding a large share of arrivals is combined map-side."""
+    return fact.groupBy("residence_country_code", "arrdate").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("file_id").alias("n_ids")
+    )
+
+
+def dims_of_reduced(reduced: DataFrame, mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The country and date dimensions restricted to what ``reduced`` holds
+    (same rows as ``dim_from_country`` and ``dim_date``, ids aside)."""
+    codes = reduced.select(F.col("residence_country_code").alias("country_code")).distinct()
+    names = bounded_broadcast(clean_country_mapping(mapping).select("code", "country_name"))
+    countries = codes.join(names, codes["country_code"] == names["code"].cast("double"), "left").select(
+        "country_code", "country_name"
+    )
+    dates = reduced.select("arrdate").distinct().select("arrdate", F.year(sas_date("arrdate")).alias("year"))
+    return countries, dates
+
+
 def arrivals_vs_gini(
     fact: DataFrame,
     countries: DataFrame,
@@ -137,52 +157,58 @@ def arrivals_vs_gini(
 
     The result equals joining every fact row to its country, date and every
     Gini row of that country name (upper-cased, not trimmed) and year, then
-    grouping.  To keep the plan small at any fact size, the fact is first
-    reduced to one row per (country code, arrival day) with its row and id
-    counts; the joins then touch only those rows, and each Gini value is
-    weighted by the arrivals it would have repeated.  With ``preaggregate``
-    the Gini rows are first averaged per (country, year), so arrivals are
-    not multiplied.
+    grouping.  See ``arrivals_vs_gini_reduced``.
     """
-    reduced = fact.groupBy("residence_country_code", "arrdate").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("file_id").alias("n_ids")
-    )
-    ctry = bounded_broadcast(countries.select("country_code", "country_name"), DIMENSION_BROADCAST_ROWS)
-    days = bounded_broadcast(dates.select(F.col("arrdate").alias("d_arrdate"), "year"), DIMENSION_BROADCAST_ROWS)
+    return arrivals_vs_gini_reduced(reduce_arrivals(fact), countries, dates, gini_fact, preaggregate, k)
+
+
+def arrivals_vs_gini_reduced(
+    reduced: DataFrame,
+    countries: DataFrame,
+    dates: DataFrame,
+    gini_fact: DataFrame,
+    preaggregate: bool = False,
+    k: int = 15,
+) -> DataFrame:
+    """The arrivals/Gini comparison over a fact already reduced by
+    ``reduce_arrivals``.
+
+    Joins touch only the reduced rows (bounded by country codes times
+    days), and each Gini value is weighted by the arrivals it would have
+    repeated.  With ``preaggregate`` the Gini rows are first averaged per
+    (country, year), so arrivals are not multiplied.  Means are exact:
+    values are summed in whole tenths and rounded half away from zero.
+    """
+    # Country and date rows are joined as planned by adaptive execution, which
+    # broadcasts them when their measured size is small and shuffles otherwise.
+    ctry = countries.select("country_code", "country_name")
+    days = dates.select(F.col("arrdate").alias("d_arrdate"), "year")
     if preaggregate:
         g = gini_fact.groupBy("country_name", "year").agg(
             F.sum(_tenths("index_value")).alias("g_sum"), F.count("index_value").alias("g_n")
         )
     else:
         g = gini_fact.select(
-            "country_name", "year", _tenths("index_value").alias("g_sum"),
+            "country_name",
+            "year",
+            _tenths("index_value").alias("g_sum"),
             F.when(F.col("index_value").isNotNull(), 1).alias("g_n"),
         )
     g = bounded_broadcast(
-        g.select(
-            F.upper("country_name").alias("g_country"), F.col("year").alias("g_year"), "g_sum", "g_n"
-        ),
+        g.select(F.upper("country_name").alias("g_country"), F.col("year").alias("g_year"), "g_sum", "g_n"),
         DIMENSION_BROADCAST_ROWS,
     )
     j = reduced.join(ctry, reduced["residence_country_code"] == ctry["country_code"], "left")
     j = j.join(days, j["arrdate"] == days["d_arrdate"], "left")
     j = j.join(g, (F.upper(j["country_name"]) == g["g_country"]) & (j["year"] == g["g_year"]), "left")
-    if preaggregate:
-        # Rows of one (year, country_name) group all join the same per-year
-        # mean g_sum / g_n, so the mean of joined means is
-        # sum(n_rows * g_sum) / sum(n_rows * g_n).
-        num = F.col("n_rows") * F.col("g_sum")
-        agg = j.groupBy("year", "country_name").agg(
-            F.sum("n_ids").alias("application_time"),
-            F.sum(F.when(F.col("g_n") > 0, num)).alias("num"),
-            F.sum(F.when(F.col("g_n") > 0, F.col("n_rows") * F.col("g_n"))).alias("den"),
-        )
-    else:
-        agg = j.groupBy("year", "country_name").agg(
-            F.sum("n_ids").alias("application_time"),
-            F.sum(F.col("n_rows") * F.col("g_sum")).alias("num"),
-            F.sum(F.col("n_rows") * F.col("g_n")).alias("den"),
-        )
+    # Rows of one (year, country_name) group all join the same Gini rows, so
+    # with preaggregation the mean of joined means is
+    # sum(n_rows * g_sum) / sum(n_rows * g_n) as well.
+    agg = j.groupBy("year", "country_name").agg(
+        F.sum("n_ids").alias("application_time"),
+        F.sum(F.col("n_rows") * F.col("g_sum")).alias("num"),
+        F.sum(F.col("n_rows") * F.col("g_n")).alias("den"),
+    )
     out = agg.select(
         F.col("year").cast("int").alias("year"),
         "country_name",

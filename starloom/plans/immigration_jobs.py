@@ -15,7 +15,7 @@ from starloom.operators.quality import check_foreign_keys, check_non_empty, chec
 from starloom.plans import immigration as I
 from starloom.plans import music as M
 from starloom.plans import profiling as P
-from starloom.session import new_workspace, prepare
+from starloom.session import ensure_checkpoint_dir, new_workspace, prepare
 from starloom.tables import (
     ARRIVALS,
     CITY_DEMOGRAPHICS,
@@ -108,13 +108,13 @@ def gini_ranking(spark: SparkSession, tables_dir: str, year: int = 2016) -> Data
 
 def _arrivals_vs_gini(spark: SparkSession, tables_dir: str, preaggregate: bool) -> DataFrame:
     arrivals, gini, mapping = _read(spark, tables_dir, ARRIVALS, GINI_VALUES, COUNTRY_MAPPING)
-    return I.arrivals_vs_gini(
-        I.fact_immigration(arrivals),
-        I.dim_from_country(arrivals, mapping),
-        I.dim_date(arrivals),
-        I.fact_gini_index(gini),
-        preaggregate=preaggregate,
-    )
+    # One scan of arrivals: reduce to (country code, day) counts, checkpoint
+    # that small table, and derive both dimensions from it.
+    ensure_checkpoint_dir(spark)
+    reduced = I.reduce_arrivals(I.fact_rows(C.clean_arrivals(arrivals))).checkpoint(eager=True)
+    countries, dates = I.dims_of_reduced(reduced, mapping)
+    gini_rows = gini.select(F.upper("country_name").alias("country_name"), "year", F.col("value").alias("index_value")).distinct()
+    return I.arrivals_vs_gini_reduced(reduced, countries, dates, gini_rows, preaggregate=preaggregate)
 
 
 def arrivals_vs_gini(spark: SparkSession, tables_dir: str) -> DataFrame:
