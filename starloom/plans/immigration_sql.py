@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the arrivals-mart queries and
+"""Expected-result SQL (DuckDB dialect) stating what the arrivals-mart queries and
 the input profiles return.
 
 Queries run over the input tables registered as views under their own names.

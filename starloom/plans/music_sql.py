@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the music builders return.
+"""Expected-result SQL (DuckDB dialect) stating what the music builders return.
 
 Each constant is a query over the input tables registered as views under
 their own names (``listen_events``, ``song_records``); tests run it with

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference queries."""
+"""Comparison of Spark results with DuckDB expected-result queries."""
 
 import datetime
 import decimal

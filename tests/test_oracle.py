@@ -1,4 +1,4 @@
-"""Spark results equal the reference SQL run by DuckDB over the same tables."""
+"""Spark results equal the expected-result SQL run by DuckDB over the same tables."""
 
 import pytest
 
