@@ -209,9 +209,9 @@ def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             ("fact_immigration", fact, "arrdate", "dim_date", I.dim_date(arrivals), "arrdate"),
             ("fact_immigration", fact, "arrival_state_code", "dim_us_state", I.dim_us_state(cities), "state_code"),
             ("fact_immigration", fact, "visa_type_code", "dim_visa_type", I.dim_visa_type(arrivals), "visa_type_code"),
-            ("songplays", sp, "user_id", "users", star["users"], "user_id"),
-            ("songplays", sp, "song_id", "songs", star["songs"], "song_id"),
-            ("songplays", sp, "artist_id", "artists", star["artists"], "artist_id"),
-            ("songplays", sp, "start_time", "time", star["time"], "start_time"),
+            ("music_star_upsert", sp, "user_id", "dim_users", star["users"], "user_id"),
+            ("music_star_upsert", sp, "song_id", "dim_songs", star["songs"], "song_id"),
+            ("music_star_upsert", sp, "artist_id", "dim_artists", star["artists"], "artist_id"),
+            ("music_star_upsert", sp, "start_time", "dim_time", star["time"], "start_time"),
         ]
     )
