@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.util import as_col
 
-# Rows per hash bucket when numbering rows; bounds the rows one task ranks.
-ROWS_PER_BUCKET = 1_000_000
+# Hash buckets used when numbering rows.  The bucket-offset table has at most
+# this many rows (about 1 MB when broadcast); each bucket is ranked in one task.
+ID_BUCKETS = 1 << 16
 
 
 def hash_key(session_id, start_time) -> Column:
@@ -35,21 +35,20 @@ def sequence_ids(
     id_col: str,
     order_cols: Sequence[str],
     start: int | Column = 1,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int = ID_BUCKETS,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps, repeatably.
 
-    Rows are spread over hash buckets of ``order_cols`` (about
-    ``rows_per_bucket`` rows each); a small table of bucket sizes gives each
-    bucket its offset, and rows are ranked by ``order_cols`` within their
-    bucket.  No step sorts the whole input in one task, and the same input
-    always gets the same numbers.  Rows equal in ``order_cols`` are
-    interchangeable, so give a column set that tells rows apart.
+    Rows are spread over ``buckets`` hash buckets of ``order_cols`` and ranked
+    by ``order_cols`` within their bucket; a table of bucket sizes (one row
+    per bucket, so its size is bounded by ``buckets``) gives each bucket its
+    offset and is broadcast.  No step sorts the whole input in one task, the
+    input is read twice (sizes, ranks), and the same input always gets the
+    same numbers.  Rows equal in ``order_cols`` share a bucket and are
+    interchangeable, so give columns that tell rows apart.
     """
-    n_rows = df.count()
-    n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
     cols = [F.col(c) for c in order_cols]
-    keyed = df.withColumn("_seq_bucket", F.pmod(F.xxhash64(*cols), F.lit(n_buckets)))
+    keyed = df.withColumn("_seq_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
     sizes = keyed.groupBy("_seq_bucket").count()
     before = Window.orderBy("_seq_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -59,7 +58,6 @@ def sequence_ids(
     within = Window.partitionBy("_seq_bucket").orderBy(*[c.asc_nulls_first() for c in cols])
     ranked = keyed.withColumn("_seq_rank", F.row_number().over(within))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    # The offsets table has one row per bucket: n_rows / rows_per_bucket rows.
     return (
         ranked.join(F.broadcast(offsets), "_seq_bucket")
         .withColumn(id_col, (start_col - 1 + F.col("_seq_offset") + F.col("_seq_rank")).cast("bigint"))

@@ -65,10 +65,10 @@ def test_whole_number_rounds_half_away_from_zero(spark):
 
 def test_sequence_ids_are_dense_and_repeatable(spark):
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("a"), (F.col("id") % 13).alias("b"))
-    first = sequence_ids(df, "sid", ["a", "b"], start=1, rows_per_bucket=300)
+    first = sequence_ids(df, "sid", ["a", "b"], start=1, buckets=17)
     ids = sorted(r.sid for r in first.collect())
     assert ids == list(range(1, 5001))
-    again = sequence_ids(df.repartition(7), "sid", ["a", "b"], start=1, rows_per_bucket=300)
+    again = sequence_ids(df.repartition(7), "sid", ["a", "b"], start=1, buckets=17)
     a = sorted((r.a, r.b, r.sid) for r in first.collect())
     b = sorted((r.a, r.b, r.sid) for r in again.collect())
     assert a == b
