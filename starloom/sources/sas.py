@@ -1,0 +1,83 @@
+"""SAS dataset files (transport or SAS7BDAT format) read as one DataFrame.
+
+Files are listed with the ``binaryFile`` source (paths only; contents are not
+loaded), spread so that each task decodes whole files, and decoded in
+``mapInPandas`` in chunks, so no file passes through the driver and memory
+per task is bounded by the chunk size.  SAS missing values become NULL:
+numeric missing codes and blank character values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Rows decoded per chunk in a task.
+CHUNK_ROWS = 50_000
+
+# pandas decodes a transport-file zero (eight zero bytes) as 2**-260, the
+# smallest IBM float; no other stored value decodes to it.
+_DECODED_ZERO = 2.0**-260
+
+
+def _decoder(schema: T.StructType, fmt: str | None, encoding: str, chunk_rows: int):
+    names = [f.name for f in schema.fields]
+    zero = _DECODED_ZERO
+    numeric = {f.name for f in schema.fields if isinstance(f.dataType, T.NumericType)}
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Self-contained, so tasks need no import of this module.
+        from pyarrow import fs
+
+        for batch in batches:
+            for uri in batch["path"]:
+                filesystem, path = fs.FileSystem.from_uri(uri)
+                with filesystem.open_input_file(path) as fh:
+                    reader = pd.read_sas(fh, format=fmt, encoding=encoding, chunksize=chunk_rows)
+                    for chunk in reader:
+                        out = {}
+                        for name in names:
+                            col = chunk[name] if name in chunk.columns else pd.Series([None] * len(chunk))
+                            if name in numeric:
+                                col = col.astype("float64")
+                                out[name] = col.where(col != zero, 0.0).astype("Float64")
+                            else:
+                                text = col.astype("object")
+                                out[name] = text.where(text.notna() & (text.astype(str).str.strip() != ""), None)
+                        yield pd.DataFrame(out)
+                    reader.close()
+
+    return decode
+
+
+def read_sas_files(
+    spark: SparkSession,
+    path_glob: str,
+    schema: T.StructType,
+    fmt: str | None = "xport",
+    encoding: str = "utf-8",
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Read every SAS file matching ``path_glob`` into ``schema``'s columns.
+
+    Each file is decoded by one task.  ``fmt`` is 'xport' or 'sas7bdat'
+    (None guesses from the file name).
+    """
+    paths = spark.read.format("binaryFile").load(path_glob).select("path")
+    n_files = paths.count()
+    if n_files == 0:
+        return spark.createDataFrame([], schema)
+    numbered = paths.withColumn("__i", F.row_number().over(_by_path()) - 1)
+    spread = numbered.repartitionByRange(n_files, "__i").select("path")
+    return spread.mapInPandas(_decoder(schema, fmt, encoding, chunk_rows), schema)
+
+
+def _by_path():
+    from pyspark.sql import Window
+
+    # one row per file: the listing is small
+    return Window.orderBy("path")
