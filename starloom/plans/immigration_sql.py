@@ -213,3 +213,25 @@ FROM arrivals"""
 CITY_STATE_COUNTS_SQL = """
 SELECT count(DISTINCT state_code) AS state_codes, count(DISTINCT state) AS states FROM city_demographics
 """
+
+WRITE_READ_PARQUET_SQL = CLEAN_ARRIVALS_SQL
+
+INCREMENTAL_ARRIVALS_MONTH_SQL = f"""
+SELECT * EXCLUDE (i94yr, i94mon), CAST(i94yr AS INTEGER) AS year, CAST(i94mon AS INTEGER) AS month FROM (
+  SELECT cicid AS file_id, i94res AS residence_country_code, i94cit AS birth_country_code,
+         i94port AS admission_port_code, arrdate, i94addr AS arrival_state_code,
+         depdate AS departure_date_sas, i94bir AS applicant_age, biryear AS applicant_birth_year,
+         gender AS applicant_gender, i94visa AS visa_type_code, entdepa AS arrival_flag,
+         entdepd AS departure_flag, airline, admnum AS admission_number, fltno AS flight_number, i94yr, i94mon
+  FROM ({CLEAN_ARRIVALS_SQL})
+  WHERE i94yr = 2016 AND i94mon IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12))
+"""
+
+SCAN_CITY_CSV_SQL = """
+SELECT city, state, median_age, CAST(male_population AS INTEGER) AS male_population,
+       CAST(female_population AS INTEGER) AS female_population,
+       CAST(total_population AS INTEGER) AS total_population,
+       CAST(number_of_veterans AS INTEGER) AS number_of_veterans, CAST(foreign_born AS INTEGER) AS foreign_born,
+       average_household_size, state_code, race, CAST(count AS INTEGER) AS count
+FROM city_demographics
+"""

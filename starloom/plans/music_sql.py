@@ -145,3 +145,168 @@ FROM listen_events p LEFT JOIN song_records r
  AND CAST(round(p.length) AS DECIMAL(18,0)) = CAST(round(r.duration) AS DECIMAL(18,0))
 WHERE p.page = 'NextSong'
 """
+
+# Plays as the warehouse profile stages them: start time in whole seconds,
+# joined to every song record of equal title and artist name.
+_WAREHOUSE_FACT = """
+SELECT epoch_ms(p.ts - ((p.ts % 1000) + 1000) % 1000) AS start_time, p.userId AS user_id, p.level,
+       r.song_id, r.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM listen_events p LEFT JOIN song_records r ON p.artist = r.artist_name AND p.song = r.title
+WHERE p.page = 'NextSong' {extra}
+"""
+WAREHOUSE_FACT_ROWS_SQL = _WAREHOUSE_FACT.format(extra="")
+
+# Refresh-profile fact: whole-number durations must match; MD5 play ids.
+REFRESH_FACT_SQL = """
+WITH p AS (
+  SELECT *, epoch_ms(ts - ((ts % 1000) + 1000) % 1000) AS start_time FROM listen_events
+  WHERE page = 'NextSong' AND ts IS NOT NULL AND userId IS NOT NULL AND sessionId IS NOT NULL)
+SELECT md5(CAST(p.sessionId AS VARCHAR) || strftime(p.start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       p.start_time, p.userId AS user_id, p.level, r.song_id, r.artist_id, p.sessionId AS session_id,
+       p.location, p.userAgent AS user_agent
+FROM p LEFT JOIN song_records r
+  ON p.song = r.title AND p.artist = r.artist_name
+ AND CAST(round(p.length) AS DECIMAL(18,0)) = CAST(round(r.duration) AS DECIMAL(18,0))
+"""
+
+DIM_TIME_REFRESH_SQL = f"""
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS VARCHAR) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS VARCHAR) AS weekday
+FROM ({REFRESH_FACT_SQL})
+"""
+
+REFRESH_PLAY_ID_COLLISIONS_SQL = f"""
+SELECT songplay_id, count(*) AS rows,
+       count(DISTINCT row(session_id, start_time, user_id, song_id, artist_id)) AS plays
+FROM ({REFRESH_FACT_SQL}) GROUP BY songplay_id HAVING count(*) > 1
+"""
+
+TOP_SONGS_SQL = f"""
+WITH f AS ({WAREHOUSE_FACT_ROWS_SQL}), s AS ({DIM_SONGS_WAREHOUSE_SQL})
+SELECT s.title AS song_name, count(*) AS play_times
+FROM f LEFT JOIN s ON f.song_id = s.song_id
+WHERE year(f.start_time) = 2021
+GROUP BY s.title ORDER BY play_times DESC, song_name ASC NULLS LAST LIMIT 50
+"""
+
+TOP_PAID_ARTISTS_SQL = f"""
+WITH f AS ({WAREHOUSE_FACT_ROWS_SQL}), u AS ({DIM_USERS_WAREHOUSE_SQL}), a AS ({DIM_ARTISTS_WAREHOUSE_SQL})
+SELECT a.name AS artist_name, count(*) AS play_times
+FROM f JOIN u ON f.user_id = u.user_id AND u.level = 'paid'
+       LEFT JOIN a ON f.artist_id = a.artist_id
+GROUP BY a.name ORDER BY play_times DESC, artist_name ASC NULLS LAST LIMIT 100
+"""
+
+STAR_JOIN_PLAYS_SQL = f"""
+WITH c AS ({SONG_CATALOG_SQL}),
+k AS (SELECT title, artist_name, duration, min(song_id) AS song_id FROM c GROUP BY title, artist_name, duration),
+kc AS (SELECT k.title, k.artist_name, k.duration, k.song_id, c.artist_id
+       FROM k JOIN c ON c.song_id = k.song_id AND c.title = k.title
+        AND c.artist_name = k.artist_name AND c.duration = k.duration),
+f AS (
+  SELECT epoch_ms(p.ts) AS start_time, p.userId AS user_id, p.level, kc.song_id, kc.artist_id,
+         p.sessionId AS session_id
+  FROM listen_events p LEFT JOIN kc
+    ON p.song = kc.title AND p.artist = kc.artist_name AND p.length = kc.duration
+  WHERE p.page = 'NextSong' AND p.ts IS NOT NULL AND p.userId IS NOT NULL AND p.level IS NOT NULL
+    AND p.sessionId IS NOT NULL AND p.location IS NOT NULL AND p.userAgent IS NOT NULL),
+u AS ({DIM_USERS_SQL}), s AS ({DIM_SONGS_SQL}), a AS ({DIM_ARTISTS_SQL}), t AS ({DIM_TIME_SQL})
+SELECT f.start_time, f.user_id, u.first_name, u.last_name, u.level AS user_level, f.level AS play_level,
+       s.title, a.name AS artist_name, t.hour, t.weekday, f.session_id
+FROM f LEFT JOIN u ON f.user_id = u.user_id LEFT JOIN s ON f.song_id = s.song_id
+       LEFT JOIN a ON f.artist_id = a.artist_id LEFT JOIN t ON f.start_time = t.start_time
+"""
+
+GROUPED_DURATION_SUMMARY_SQL = """
+SELECT artist_id, count(*) AS records, min(duration) AS min_duration, max(duration) AS max_duration,
+       avg(duration) AS avg_duration
+FROM song_records GROUP BY artist_id
+"""
+
+LOAD_REPLACE_USERS_SQL = """
+SELECT DISTINCT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM listen_events WHERE page = 'NextSong' AND starts_with(file_path, 'log_data/2021/01/')
+"""
+
+_JANUARY_WAREHOUSE = _WAREHOUSE_FACT.format(extra="AND starts_with(p.file_path, 'log_data/2021/01/')")
+LOAD_APPEND_SONGPLAYS_SQL = f"({_JANUARY_WAREHOUSE}) UNION ALL ({_JANUARY_WAREHOUSE})"
+
+_FIRST_SONG = """
+SELECT song_id, title, artist_id, year, duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY title, artist_id, year, duration) AS rn
+  FROM song_records
+  WHERE song_id IS NOT NULL AND title IS NOT NULL AND artist_id IS NOT NULL
+    AND year IS NOT NULL AND duration IS NOT NULL {extra})
+WHERE rn = 1
+"""
+INSERT_IGNORE_SONGS_SQL = f"""
+WITH b1 AS ({_FIRST_SONG.format(extra="AND regexp_matches(file_path, '^song_data/[A-M]')")}),
+b2 AS ({_FIRST_SONG.format(extra="")})
+SELECT * FROM b1 UNION ALL SELECT * FROM b2 WHERE song_id NOT IN (SELECT song_id FROM b1)
+"""
+
+# Month-folder batches: names from the first play of the earliest batch,
+# level from the last play of the latest batch.
+UPSERT_USERS_SQL = """
+WITH p AS (
+  SELECT *, substr(file_path, 1, 17) AS batch FROM listen_events
+  WHERE page = 'NextSong' AND userId IS NOT NULL AND regexp_matches(file_path, '^log_data/[0-9]{4}/[0-9]{2}/')),
+f AS (
+  SELECT userId, firstName, lastName, gender, row_number() OVER (PARTITION BY userId
+    ORDER BY batch, ts NULLS FIRST, sessionId NULLS FIRST, itemInSession NULLS FIRST,
+             firstName NULLS FIRST, lastName NULLS FIRST, gender NULLS FIRST) AS rn FROM p),
+l AS (
+  SELECT userId, level, row_number() OVER (PARTITION BY userId
+    ORDER BY batch DESC, ts DESC NULLS LAST, sessionId DESC NULLS LAST, itemInSession DESC NULLS LAST,
+             level DESC NULLS LAST) AS rn FROM p)
+SELECT f.userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM f JOIN l ON f.userId = l.userId AND l.rn = 1 WHERE f.rn = 1
+"""
+
+CONFORM_STAGING_TYPES_SQL = """
+SELECT artist, auth, firstName AS firstname, gender, itemInSession AS iteminsession, lastName AS lastname,
+       CAST(round(length) AS DECIMAL(18,0)) AS length, level, location, method, page,
+       CAST(registration AS DECIMAL(18,0)) AS registration, sessionId AS sessionid, song, status, ts,
+       userAgent AS useragent, userId AS userid
+FROM listen_events
+"""
+
+BACKFILL_LOG_MONTH_SQL = """
+SELECT * FROM listen_events WHERE starts_with(file_path, 'log_data/2021/03/')
+"""
+
+SCAN_SONG_FILES_SQL = """
+SELECT file_path, count(*) AS records, count(DISTINCT song_id) AS songs FROM song_records GROUP BY file_path
+"""
+
+_LOG_TEXT = ("artist", "auth", "firstName", "gender", "lastName", "level", "location", "method", "page", "song", "userAgent")
+_SONG_TEXT = ("artist_id", "artist_name", "artist_location", "song_id", "title")
+CHECK_CONSTRAINTS_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'max_256_bytes' AS rule, "
+        f"count(*) FILTER (WHERE strlen(\"{c}\") > 256) AS violations, "
+        f"count(*) FILTER (WHERE strlen(\"{c}\") > 256) = 0 AS passed FROM {t}"
+        for t, cols in (("listen_events", _LOG_TEXT), ("song_records", _SONG_TEXT))
+        for c in cols
+    ]
+    + [
+        f"SELECT 'listen_events', '{c}', 'not_null', count(*) FILTER (WHERE \"{c}\" IS NULL), "
+        f"count(*) FILTER (WHERE \"{c}\" IS NULL) = 0 FROM listen_events WHERE page = 'NextSong'"
+        for c in ("ts", "userId")
+    ]
+    + [
+        f"SELECT 'song_records', '{c}', 'not_null', count(*) FILTER (WHERE {c} IS NULL), "
+        f"count(*) FILTER (WHERE {c} IS NULL) = 0 FROM song_records"
+        for c in ("song_id", "artist_id")
+    ]
+)
+
+MUSIC_QUALITY_GATE_SQL = f"""
+SELECT 'songplays' AS table_name, 'non_empty' AS check_name, count(*) AS observed, count(*) > 0 AS passed
+FROM ({REFRESH_FACT_SQL})
+UNION ALL SELECT 'users', 'non_empty', count(*), count(*) > 0 FROM ({DIM_USERS_REFRESH_SQL})
+UNION ALL SELECT 'songs', 'non_empty', count(*), count(*) > 0 FROM ({DIM_SONGS_REFRESH_SQL})
+UNION ALL SELECT 'artists', 'non_empty', count(*), count(*) > 0 FROM ({DIM_ARTISTS_REFRESH_SQL})
+UNION ALL SELECT 'time', 'non_empty', count(*), count(*) > 0 FROM ({REFRESH_FACT_SQL})
+"""
