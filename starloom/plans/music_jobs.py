@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.time import epoch_millis
+from starloom.functions.time import epoch_millis, epoch_whole_seconds
 from starloom.operators.aggregates import grouped_summary
 from starloom.operators.loads import TableStore, conform
 from starloom.operators.quality import (
@@ -268,11 +268,26 @@ def star_join_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_songs(spark: SparkSession, tables_dir: str, year: int = 2021, k: int = 50) -> DataFrame:
     """The ``k`` most played titles of ``year`` over the warehouse-profile star."""
     events, records = _inputs(spark, tables_dir)
-    fact = M.songplays_warehouse_rows(events, records)
-    fact = fact.where(F.year("start_time") == year).select("song_id")
+    return top_songs_of(events, records, year, k)
+
+
+def top_songs_of(events: DataFrame, records: DataFrame, year: int = 2021, k: int = 50) -> DataFrame:
+    """Titles by warehouse-fact rows of ``year`` joined to the songs table.
+
+    Equal to building the fact (every play times every record of equal
+    title and artist), keeping ``year``, joining every songs row of equal
+    song_id and counting rows per title; but plays are first counted per
+    (song, artist) and facts per song_id, so the joins see one row per key
+    instead of one per play, and counts multiply through the fan-out.
+    """
+    p = M.plays(events).where(F.year(epoch_whole_seconds("ts")) == year)
+    per_pair = p.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("n"))
+    rec = records.select(F.col("title").alias("__t"), F.col("artist_name").alias("__a"), "song_id")
+    matched = per_pair.join(rec, (per_pair["song"] == rec["__t"]) & (per_pair["artist"] == rec["__a"]), "left")
+    per_song = matched.groupBy("song_id").agg(F.sum("n").alias("n"))
     songs = M.songs_warehouse(records).select("song_id", "title")
-    counted = fact.join(songs, "song_id", "left").groupBy(F.col("title").alias("song_name")).agg(
-        F.count(F.lit(1)).alias("play_times")
+    counted = per_song.join(songs, "song_id", "left").groupBy(F.col("title").alias("song_name")).agg(
+        F.sum("n").cast("bigint").alias("play_times")
     )
     return counted.orderBy(F.col("play_times").desc(), F.col("song_name").asc_nulls_last()).limit(k)
 
@@ -280,11 +295,33 @@ def top_songs(spark: SparkSession, tables_dir: str, year: int = 2021, k: int = 5
 def top_paid_artists(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` artists most played by users whose dimension level is 'paid'."""
     events, records = _inputs(spark, tables_dir)
-    fact = M.songplays_warehouse_rows(events, records).select("user_id", "artist_id")
-    paid = M.users_warehouse(events).where(F.col("level") == "paid").select("user_id")
+    return top_paid_artists_of(events, records, k)
+
+
+def top_paid_artists_of(events: DataFrame, records: DataFrame, k: int = 100) -> DataFrame:
+    """Artists by warehouse-fact rows of users holding a 'paid' users row.
+
+    Equal to joining every fact row to every 'paid' users row of its user and
+    every artists row of its artist and counting rows per name; plays are
+    first counted per (user, song, artist), fact rows per (user, artist_id)
+    and 'paid' rows per user, so each join sees one row per key.
+    """
+    per_play = M.plays(events).groupBy("userId", "song", "artist").agg(F.count(F.lit(1)).alias("n"))
+    rec = records.select(F.col("title").alias("__t"), F.col("artist_name").alias("__a"), "artist_id")
+    matched = per_play.join(rec, (per_play["song"] == rec["__t"]) & (per_play["artist"] == rec["__a"]), "left")
+    per_user_artist = matched.groupBy(F.col("userId").alias("user_id"), "artist_id").agg(F.sum("n").alias("n"))
+    paid = M.users_warehouse(events).where(F.col("level") == "paid").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("u")
+    )
+    per_artist = (
+        per_user_artist.join(paid, "user_id")
+        .groupBy("artist_id")
+        .agg(F.sum(F.col("n") * F.col("u")).alias("n"))
+    )
     artists = M.artists_warehouse(records).select("artist_id", "name")
-    j = fact.join(paid, "user_id").join(artists, "artist_id", "left")
-    counted = j.groupBy(F.col("name").alias("artist_name")).agg(F.count(F.lit(1)).alias("play_times"))
+    counted = per_artist.join(artists, "artist_id", "left").groupBy(F.col("name").alias("artist_name")).agg(
+        F.sum("n").cast("bigint").alias("play_times")
+    )
     return counted.orderBy(F.col("play_times").desc(), F.col("artist_name").asc_nulls_last()).limit(k)
 
 
