@@ -36,6 +36,7 @@ def sequence_ids(
     order_cols: Sequence[str],
     start: int | Column = 1,
     buckets: int = ID_BUCKETS,
+    materialize: bool = False,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps, repeatably.
 
@@ -43,12 +44,19 @@ def sequence_ids(
     by ``order_cols`` within their bucket; a table of bucket sizes (one row
     per bucket, so its size is bounded by ``buckets``) gives each bucket its
     offset and is broadcast.  No step sorts the whole input in one task, the
-    input is read twice (sizes, ranks), and the same input always gets the
-    same numbers.  Rows equal in ``order_cols`` share a bucket and are
+    input is shuffled once (sizes and ranks share the shuffle), and the same
+    input always gets the same numbers.  Rows equal in ``order_cols`` share a bucket and are
     interchangeable, so give columns that tell rows apart.
     """
     cols = [F.col(c) for c in order_cols]
-    keyed = df.withColumn("_seq_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
+    # One shuffle by bucket feeds both the bucket sizes and the ranking; the
+    # planner reuses it instead of evaluating the input twice.
+    keyed = df.withColumn("_seq_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets))).repartition("_seq_bucket")
+    if materialize:
+        from starloom.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(df.sparkSession)
+        keyed = keyed.checkpoint(eager=True)
     sizes = keyed.groupBy("_seq_bucket").count()
     before = Window.orderBy("_seq_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -276,9 +276,13 @@ def songplays_upsert_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return _fact_columns(matched, epoch_millis("ts"))
 
 
-def number_plays(rows: DataFrame, start: int | Column = 1) -> DataFrame:
-    """Give plays gap-free sequence ids from ``start`` and keep fact columns."""
-    numbered = sequence_ids(rows, "songplay_id", _ORDER_FOR_IDS, start=start)
+def number_plays(rows: DataFrame, start: int | Column = 1, materialize: bool = False) -> DataFrame:
+    """Give plays gap-free sequence ids from ``start`` and keep fact columns.
+
+    ``materialize`` computes the matched plays once (checkpointed) before
+    numbering; loads that store the fact use it.
+    """
+    numbered = sequence_ids(rows, "songplay_id", _ORDER_FOR_IDS, start=start, materialize=materialize)
     return numbered.select(*FACT_COLUMNS)
 
 

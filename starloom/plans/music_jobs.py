@@ -78,7 +78,7 @@ def load_upsert_star(store: TableStore, events: DataFrame, records: DataFrame) -
     store.upsert("users", M.users_upsert(events), ["user_id"], update=["level"])
     catalog = M.song_catalog(store.read("songs"), store.read("artists"))
     rows = M.songplays_upsert_rows(events, catalog)
-    store.append("songplays", M.number_plays(rows, next_id(store, "songplays", "songplay_id", 1)))
+    store.append("songplays", M.number_plays(rows, next_id(store, "songplays", "songplay_id", 1), materialize=True))
 
 
 def load_warehouse_star(store: TableStore, events: DataFrame, records: DataFrame) -> None:
@@ -90,7 +90,7 @@ def load_warehouse_star(store: TableStore, events: DataFrame, records: DataFrame
     store.replace(STAGING_SONGS, records)
     se, ss = store.read(STAGING_EVENTS), store.read(STAGING_SONGS)
     rows = M.songplays_warehouse_rows(se, ss)
-    store.append("songplays", M.number_plays(rows, next_id(store, "songplays", "songplay_id", 0)))
+    store.append("songplays", M.number_plays(rows, next_id(store, "songplays", "songplay_id", 0), materialize=True))
     store.append("users", M.users_warehouse(se))
     store.append("songs", M.songs_warehouse(ss))
     store.append("artists", M.artists_warehouse(ss))
