@@ -127,6 +127,26 @@ def arrivals_vs_gini_preaggregated(spark: SparkSession, tables_dir: str) -> Data
     return _arrivals_vs_gini(spark, tables_dir, preaggregate=True)
 
 
+def arrivals_by_state(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Arrivals per arrival state with the state's demographics; top ``k``.
+
+    Cleaned arrivals are counted per state code first (a partial
+    aggregation), then joined to the state dimension, whose per-state means
+    may repeat a code under several state names.
+    """
+    arrivals, cities = _read(spark, tables_dir, ARRIVALS, CITY_DEMOGRAPHICS)
+    per_state = C.clean_arrivals(arrivals).where(F.col("i94addr").isNotNull()).groupBy(
+        F.col("i94addr").alias("state_code")
+    ).agg(F.count(F.lit(1)).alias("arrivals"))
+    states = I.dim_us_state(cities).drop("id").where(F.col("state_code").isNotNull())
+    out = per_state.join(states, "state_code", "left").select(
+        "state_code", "state", "arrivals", "median_age", "total_population", "average_household_size"
+    )
+    return out.orderBy(
+        F.col("arrivals").desc(), F.col("state_code").asc(), F.col("state").asc_nulls_last()
+    ).limit(k)
+
+
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every input table."""
     prepare(spark)

@@ -325,6 +325,17 @@ def top_paid_artists_of(events: DataFrame, records: DataFrame, k: int = 100) ->
     return counted.orderBy(F.col("play_times").desc(), F.col("artist_name").asc_nulls_last()).limit(k)
 
 
+def plays_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listening profile: plays of the upsert-profile fact per weekday
+    (Monday = 0) and hour of day, with distinct listeners."""
+    events, _ = _inputs(spark, tables_dir)
+    p = M.plays(events, M.UPSERT_PLAY_REQUIRED).select(epoch_millis("ts").alias("t"), "userId")
+    out = p.groupBy(F.weekday("t").alias("weekday"), F.hour("t").alias("hour")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("userId").alias("listeners")
+    )
+    return out.orderBy("weekday", "hour")
+
+
 def refresh_play_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hash play ids held by more than one refresh-profile fact row."""
     events, records = _inputs(spark, tables_dir)

@@ -310,3 +310,12 @@ UNION ALL SELECT 'songs', 'non_empty', count(*), count(*) > 0 FROM ({DIM_SONGS_R
 UNION ALL SELECT 'artists', 'non_empty', count(*), count(*) > 0 FROM ({DIM_ARTISTS_REFRESH_SQL})
 UNION ALL SELECT 'time', 'non_empty', count(*), count(*) > 0 FROM ({REFRESH_FACT_SQL})
 """
+
+PLAYS_BY_HOUR_SQL = """
+SELECT CAST(isodow(t) - 1 AS INTEGER) AS weekday, CAST(hour(t) AS INTEGER) AS hour,
+       count(*) AS plays, count(DISTINCT userId) AS listeners
+FROM (SELECT epoch_ms(ts) AS t, userId FROM listen_events
+      WHERE page = 'NextSong' AND ts IS NOT NULL AND userId IS NOT NULL AND level IS NOT NULL
+        AND sessionId IS NOT NULL AND location IS NOT NULL AND userAgent IS NOT NULL)
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
