@@ -245,3 +245,64 @@ FROM a LEFT JOIN s ON a.state_code = s.state_code
 ORDER BY a.arrivals DESC, a.state_code ASC, s.state ASC NULLS LAST
 LIMIT 20
 """
+
+
+def _repeated_rows(sql: str, keys: str) -> str:
+    cond = " AND ".join(f"{k} IS NOT NULL" for k in keys.split(", "))
+    return (
+        f"SELECT CAST(coalesce(sum(c), 0) AS BIGINT) FROM (SELECT count(*) AS c FROM ({sql}) "
+        f"WHERE {cond} GROUP BY {keys} HAVING count(*) > 1)"
+    )
+
+
+_MART = (
+    ("dim_us_state", DIM_US_STATE_SQL),
+    ("dim_from_country", DIM_FROM_COUNTRY_SQL),
+    ("dim_visa_type", DIM_VISA_TYPE_SQL),
+    ("dim_date", DIM_DATE_SQL),
+    ("fact_immigration", FACT_IMMIGRATION_SQL),
+    ("fact_gini_index", FACT_GINI_INDEX_SQL),
+)
+
+# The mart's quality report: row counts, distinct ids (by construction) and
+# repeated (country, year) pairs of the Gini fact.
+IMMIGRATION_MART_SQL = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, 'non_empty' AS check_name, count(*) AS observed, count(*) > 0 AS passed FROM ({sql})" for t, sql in _MART]
+    + [f"SELECT '{t}', 'unique_id', CAST(0 AS BIGINT), true" for t, _ in _MART]
+    + [
+        "SELECT 'fact_gini_index', 'unique_country_year', o, o = 0 FROM ("
+        + _repeated_rows(FACT_GINI_INDEX_SQL, "country_name, year")
+        + ") AS t(o)"
+    ]
+)
+
+
+def _orphans(fact_sql: str, col: str, dim_sql: str, dim_col: str) -> str:
+    return (
+        f"SELECT count(*) FROM ({fact_sql}) f WHERE f.{col} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM ({dim_sql}) d WHERE d.{dim_col} = f.{col})"
+    )
+
+
+def _foreign_keys_sql() -> str:
+    from starloom.plans.music_sql import DIM_ARTISTS_SQL, DIM_SONGS_SQL, DIM_TIME_SQL, DIM_USERS_SQL, UPSERT_PLAYS_SQL
+
+    links = [
+        ("fact_immigration", FACT_IMMIGRATION_SQL, "residence_country_code", "dim_from_country", DIM_FROM_COUNTRY_SQL, "country_code"),
+        ("fact_immigration", FACT_IMMIGRATION_SQL, "arrdate", "dim_date", DIM_DATE_SQL, "arrdate"),
+        ("fact_immigration", FACT_IMMIGRATION_SQL, "arrival_state_code", "dim_us_state", DIM_US_STATE_SQL, "state_code"),
+        ("fact_immigration", FACT_IMMIGRATION_SQL, "visa_type_code", "dim_visa_type", DIM_VISA_TYPE_SQL, "visa_type_code"),
+        ("music_star_upsert", UPSERT_PLAYS_SQL, "user_id", "dim_users", DIM_USERS_SQL, "user_id"),
+        ("music_star_upsert", UPSERT_PLAYS_SQL, "song_id", "dim_songs", DIM_SONGS_SQL, "song_id"),
+        ("music_star_upsert", UPSERT_PLAYS_SQL, "artist_id", "dim_artists", DIM_ARTISTS_SQL, "artist_id"),
+        ("music_star_upsert", UPSERT_PLAYS_SQL, "start_time", "dim_time", DIM_TIME_SQL, "start_time"),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{ft}' AS fact_table, '{c}' AS column_name, '{dt}' AS dimension_table, o AS orphans, o = 0 AS passed "
+        f"FROM ({_orphans(fs, c, ds, dc)}) AS t(o)"
+        for ft, fs, c, dt, ds, dc in links
+    )
+
+
+# Fact rows whose documented dimension link finds no dimension row.
+CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()

@@ -319,3 +319,53 @@ FROM (SELECT epoch_ms(ts) AS t, userId FROM listen_events
         AND sessionId IS NOT NULL AND location IS NOT NULL AND userAgent IS NOT NULL)
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+# Upsert-profile plays with their first catalogue match (fact without ids).
+UPSERT_PLAYS_SQL = f"""
+WITH c AS ({SONG_CATALOG_SQL}),
+k AS (SELECT title, artist_name, duration, min(song_id) AS song_id FROM c GROUP BY title, artist_name, duration),
+kc AS (SELECT k.title, k.artist_name, k.duration, k.song_id, c.artist_id
+       FROM k JOIN c ON c.song_id = k.song_id AND c.title = k.title
+        AND c.artist_name = k.artist_name AND c.duration = k.duration)
+SELECT epoch_ms(p.ts) AS start_time, p.userId AS user_id, p.level, kc.song_id, kc.artist_id,
+       p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM listen_events p LEFT JOIN kc
+  ON p.song = kc.title AND p.artist = kc.artist_name AND p.length = kc.duration
+WHERE p.page = 'NextSong' AND p.ts IS NOT NULL AND p.userId IS NOT NULL AND p.level IS NOT NULL
+  AND p.sessionId IS NOT NULL AND p.location IS NOT NULL AND p.userAgent IS NOT NULL
+"""
+
+
+def _repeated_rows(sql: str, key: str) -> str:
+    return (
+        f"SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM ({sql}) "
+        f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)"
+    )
+
+
+_KEY_CHECKS = [
+    # (profile, table, key, table SQL or None for generated sequence ids)
+    ("upsert", "songplays", "songplay_id", None),
+    ("upsert", "users", "user_id", DIM_USERS_SQL),
+    ("upsert", "songs", "song_id", DIM_SONGS_SQL),
+    ("upsert", "artists", "artist_id", DIM_ARTISTS_SQL),
+    ("upsert", "time", "start_time", DIM_TIME_SQL),
+    ("warehouse", "songplays", "songplay_id", None),
+    ("warehouse", "users", "user_id", DIM_USERS_WAREHOUSE_SQL),
+    ("warehouse", "songs", "song_id", DIM_SONGS_WAREHOUSE_SQL),
+    ("warehouse", "artists", "artist_id", DIM_ARTISTS_WAREHOUSE_SQL),
+    ("warehouse", "time", "start_time", DIM_TIME_WAREHOUSE_SQL),
+    ("refresh", "songplays", "songplay_id", REFRESH_FACT_SQL),
+    ("refresh", "users", "user_id", DIM_USERS_REFRESH_SQL),
+    ("refresh", "songs", "song_id", DIM_SONGS_REFRESH_SQL),
+    ("refresh", "artists", "artist_id", DIM_ARTISTS_REFRESH_SQL),
+    ("refresh", "time", "start_time", DIM_TIME_REFRESH_SQL),
+]
+
+# Rows with a repeated non-NULL key per profile and table; sequence ids are
+# distinct by construction.
+CHECK_UNIQUE_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{p}' AS profile, '{t}' AS table_name, '{k}' AS key_column, observed, observed = 0 AS passed "
+    f"FROM (SELECT CAST({'0' if sql is None else '(' + _repeated_rows(sql, k) + ')'} AS BIGINT) AS observed)"
+    for p, t, k, sql in _KEY_CHECKS
+)
