@@ -306,3 +306,36 @@ def _foreign_keys_sql() -> str:
 
 # Fact rows whose documented dimension link finds no dimension row.
 CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()
+
+# Rows before and after each cleaning step, when no city or Gini column
+# reaches 90 percent missing.
+CLEANING_AUDIT_SQL = f"""
+SELECT 'arrivals' AS table_name, 'keep_columns' AS step, count(*) AS rows_before, count(*) AS rows_after,
+       'occup, entdepu, insnum' AS columns_dropped FROM arrivals
+UNION ALL SELECT 'arrivals', 'drop_empty_rows', (SELECT count(*) FROM arrivals),
+       (SELECT count(*) FROM ({CLEAN_ARRIVALS_SQL})), ''
+UNION ALL SELECT 'country_mapping', 'exclude_prefixes', (SELECT count(*) FROM country_mapping),
+       (SELECT count(*) FROM ({CLEAN_COUNTRY_MAPPING_SQL})), ''
+UNION ALL SELECT 'city_demographics', 'drop_sparse_columns', count(*), count(*), '' FROM city_demographics
+UNION ALL SELECT 'city_demographics', 'drop_empty_rows', (SELECT count(*) FROM city_demographics),
+       (SELECT count(*) FROM city_demographics WHERE NOT (city IS NULL AND state IS NULL
+         AND (median_age IS NULL OR isnan(median_age)) AND male_population IS NULL AND female_population IS NULL
+         AND total_population IS NULL AND number_of_veterans IS NULL AND foreign_born IS NULL
+         AND (average_household_size IS NULL OR isnan(average_household_size)) AND state_code IS NULL
+         AND race IS NULL AND count IS NULL)), ''
+UNION ALL SELECT 'city_demographics', 'drop_duplicate_rows',
+       (SELECT count(*) FROM city_demographics WHERE NOT (city IS NULL AND state IS NULL
+         AND (median_age IS NULL OR isnan(median_age)) AND male_population IS NULL AND female_population IS NULL
+         AND total_population IS NULL AND number_of_veterans IS NULL AND foreign_born IS NULL
+         AND (average_household_size IS NULL OR isnan(average_household_size)) AND state_code IS NULL
+         AND race IS NULL AND count IS NULL)),
+       (SELECT count(*) FROM ({CLEAN_CITY_DEMOGRAPHICS_SQL})), ''
+UNION ALL SELECT 'gini_values', 'drop_sparse_columns', count(*), count(*), '' FROM gini_values
+UNION ALL SELECT 'gini_values', 'drop_empty_rows', (SELECT count(*) FROM gini_values),
+       (SELECT count(*) FROM gini_values WHERE NOT (country_name IS NULL AND country_code IS NULL
+         AND year IS NULL AND (value IS NULL OR isnan(value)) AND source IS NULL)), ''
+UNION ALL SELECT 'gini_values', 'drop_duplicate_rows',
+       (SELECT count(*) FROM gini_values WHERE NOT (country_name IS NULL AND country_code IS NULL
+         AND year IS NULL AND (value IS NULL OR isnan(value)) AND source IS NULL)),
+       (SELECT count(*) FROM ({CLEAN_GINI_VALUES_SQL})), ''
+"""

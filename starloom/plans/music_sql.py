@@ -369,3 +369,32 @@ CHECK_UNIQUE_KEYS_SQL = " UNION ALL ".join(
     f"FROM (SELECT CAST({'0' if sql is None else '(' + _repeated_rows(sql, k) + ')'} AS BIGINT) AS observed)"
     for p, t, k, sql in _KEY_CHECKS
 )
+
+_PROFILE_TABLES = {
+    "upsert": {
+        "songplays": UPSERT_PLAYS_SQL, "users": DIM_USERS_SQL, "songs": DIM_SONGS_SQL,
+        "artists": DIM_ARTISTS_SQL, "time": DIM_TIME_SQL,
+    },
+    "warehouse": {
+        "songplays": WAREHOUSE_FACT_ROWS_SQL, "users": DIM_USERS_WAREHOUSE_SQL, "songs": DIM_SONGS_WAREHOUSE_SQL,
+        "artists": DIM_ARTISTS_WAREHOUSE_SQL, "time": DIM_TIME_WAREHOUSE_SQL,
+    },
+    "refresh": {
+        "songplays": REFRESH_FACT_SQL, "users": DIM_USERS_REFRESH_SQL, "songs": DIM_SONGS_REFRESH_SQL,
+        "artists": DIM_ARTISTS_REFRESH_SQL, "time": DIM_TIME_REFRESH_SQL,
+    },
+}
+# How a second run on the same input changes each table: upsert appends only
+# plays, warehouse appends everything, refresh replaces everything.
+_SECOND_RUN_FACTOR = {
+    ("upsert", "songplays"): 2, ("upsert", "users"): 1, ("upsert", "songs"): 1, ("upsert", "artists"): 1,
+    ("upsert", "time"): 1, ("warehouse", "songplays"): 2, ("warehouse", "users"): 2, ("warehouse", "songs"): 2,
+    ("warehouse", "artists"): 2, ("warehouse", "time"): 2, ("refresh", "songplays"): 1, ("refresh", "users"): 1,
+    ("refresh", "songs"): 1, ("refresh", "artists"): 1, ("refresh", "time"): 1,
+}
+SECOND_RUN_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{p}' AS profile, '{t}' AS table_name, count(*) AS first_run, "
+    f"{_SECOND_RUN_FACTOR[(p, t)]} * count(*) AS second_run FROM ({sql})"
+    for p, tables in _PROFILE_TABLES.items()
+    for t, sql in tables.items()
+)
