@@ -50,25 +50,31 @@ class TableStore:
         self.location = location.rstrip("/")
         self.schemas: dict[str, T.StructType] = {}
         self.partitions: dict[str, list[str]] = {}
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
     # -- definition -------------------------------------------------------
     def exists(self, name: str) -> bool:
+        """Whether ``name`` has files (a declared table without loads has none)."""
+        if name in self._written:
+            return True
         try:
             self.spark.read.parquet(self.path(name)).schema
-            return True
         except AnalysisException:
             return False
+        self._written.add(name)
+        return True
 
     def create(self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
-        """Create ``name`` empty with ``schema`` unless it exists (keeps rows)."""
+        """Declare ``name`` with ``schema`` if absent; stored rows are kept.
+
+        A declared table reads as empty until its first load writes files, so
+        creating a table costs no job.
+        """
         self.schemas[name] = schema
         self.partitions[name] = list(partition_by)
-        if not self.exists(name):
-            empty = self.spark.createDataFrame([], schema)
-            self._write(empty, name, "overwrite")
 
     def drop_rows(self, name: str) -> None:
         """Recreate ``name`` empty (the table keeps its schema)."""
@@ -77,6 +83,8 @@ class TableStore:
 
     # -- reads ------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
+        if name in self.schemas and not self.exists(name):
+            return self.spark.createDataFrame([], self.schemas[name])
         reader = self.spark.read
         if name in self.schemas:
             reader = reader.schema(self.schemas[name])
@@ -102,6 +110,7 @@ class TableStore:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
+        self._written.add(name)
 
     def replace(self, name: str, df: DataFrame, reads_target: bool = False, sort_within: Sequence[str] = ()) -> None:
         """Delete all rows of ``name``, then insert ``df``."""
