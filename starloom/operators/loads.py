@@ -128,18 +128,23 @@ class TableStore:
         """Replace only the partitions of ``name`` that ``df`` has rows for."""
         self._write(self._prepared(name, df), name, "overwrite", sort_within, dynamic=True)
 
-    def insert_if_absent(self, name: str, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def insert_if_absent(
+        self, name: str, df: DataFrame, keys: Sequence[str], order: Sequence[str], unique_batch: bool = False
+    ) -> None:
         """Insert rows of ``df`` whose ``keys`` are not stored yet.
 
         Stored rows win; among new rows of one key, the least by ``order``
         (NULLs first) wins.  Rows with a NULL key are not inserted.
+        ``unique_batch`` says ``df`` already has one row per key, which skips
+        the first-per-key aggregation.
         """
         from starloom.operators.aggregates import first_per_key
 
         batch = df
         for k in keys:
             batch = batch.where(F.col(k).isNotNull())
-        batch = first_per_key(batch, keys, order)
+        if not unique_batch:
+            batch = first_per_key(batch, keys, order)
         stored = self.read(name).select(*keys)
         self.append(name, batch.join(stored, list(keys), "left_anti"))
 

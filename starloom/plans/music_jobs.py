@@ -74,7 +74,7 @@ def load_upsert_star(store: TableStore, events: DataFrame, records: DataFrame) -
     store.insert_if_absent("songs", songs, ["song_id"], ["title", "artist_id", "year", "duration"])
     artists = M._artist_rows(records).where(F.col("name").isNotNull())
     store.insert_if_absent("artists", artists, ["artist_id"], ["name", "location", "latitude", "longitude"])
-    store.insert_if_absent("time", M.time_upsert(events), ["start_time"], ["hour"])
+    store.insert_if_absent("time", M.time_upsert(events), ["start_time"], ["hour"], unique_batch=True)
     store.upsert("users", M.users_upsert(events), ["user_id"], update=["level"])
     catalog = M.song_catalog(store.read("songs"), store.read("artists"))
     rows = M.songplays_upsert_rows(events, catalog)
