@@ -12,6 +12,11 @@ from starloom.functions.util import as_col
 # Hash buckets used when numbering rows.  The bucket-offset table has at most
 # this many rows (about 1 MB when broadcast); each bucket is ranked in one task.
 ID_BUCKETS = 1 << 16
+# A bucket with more rows than this is numbered by blocks of copies instead of
+# being ranked in one task.
+HOT_BUCKET_ROWS = 20_000_000
+# Rows one task emits per block chunk when expanding copies.
+CHUNK_ROWS = 1_000_000
 
 
 def hash_key(session_id, start_time) -> Column:
@@ -34,40 +39,74 @@ def sequence_ids(
     df: DataFrame,
     id_col: str,
     order_cols: Sequence[str],
-    start: int | Column = 1,
+    start: int = 1,
     buckets: int = ID_BUCKETS,
     materialize: bool = False,
+    hot_bucket_rows: int = HOT_BUCKET_ROWS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps, repeatably.
 
-    Rows are spread over ``buckets`` hash buckets of ``order_cols`` and ranked
-    by ``order_cols`` within their bucket; a table of bucket sizes (one row
-    per bucket, so its size is bounded by ``buckets``) gives each bucket its
-    offset and is broadcast.  No step sorts the whole input in one task, the
-    input is shuffled once (sizes and ranks share the shuffle), and the same
-    input always gets the same numbers.  Rows equal in ``order_cols`` share a bucket and are
-    interchangeable, so give columns that tell rows apart.
+    Rows are spread over ``buckets`` hash buckets of ``order_cols``.  The
+    bucket sizes (at most ``buckets`` rows, so small enough to bring to the
+    driver) give each bucket its offset.  Rows of an ordinary bucket are
+    ranked by ``order_cols`` (then the other columns) within it.  A bucket
+    above ``hot_bucket_rows`` can only be large because many rows repeat the
+    same order values, so its rows are first counted per distinct row (copies
+    combine map-side), each distinct row gets a block of consecutive ids, and
+    the blocks are expanded in chunks of ``chunk_rows`` spread over tasks: no
+    task ranks or emits a hot group alone.  The same input always gets the
+    same numbers; copies are interchangeable.
+
+    With ``materialize`` the bucketed rows are checkpointed (to the shared
+    checkpoint folder) so that an expensive input is computed exactly once.
     """
     cols = [F.col(c) for c in order_cols]
-    # One shuffle by bucket feeds both the bucket sizes and the ranking; the
-    # planner reuses it instead of evaluating the input twice.
-    keyed = df.withColumn("_seq_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets))).repartition("_seq_bucket")
+    rest = [F.col(c) for c in df.columns if c not in order_cols]
+    keyed = df.withColumn("_seq_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
     if materialize:
         from starloom.session import ensure_checkpoint_dir
 
         ensure_checkpoint_dir(df.sparkSession)
-        keyed = keyed.checkpoint(eager=True)
-    sizes = keyed.groupBy("_seq_bucket").count()
-    before = Window.orderBy("_seq_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_seq_bucket",
-        F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_seq_offset"),
+        keyed = keyed.repartition("_seq_bucket").checkpoint(eager=True)
+    sizes = sorted((r[0], r[1]) for r in keyed.groupBy("_seq_bucket").count().collect())
+    offsets, running = [], 0
+    for bucket, n in sizes:
+        offsets.append((bucket, running))
+        running += n
+    hot = [b for b, n in sizes if n > hot_bucket_rows]
+    spark = df.sparkSession
+    # one row per bucket: at most `buckets` rows
+    offset_df = F.broadcast(spark.createDataFrame(offsets, "_seq_bucket long, _seq_offset long"))
+    start_col = F.lit(start - 1) + F.col("_seq_offset")
+
+    normal = keyed.where(~F.col("_seq_bucket").isin(hot)) if hot else keyed
+    within = Window.partitionBy("_seq_bucket").orderBy(*[c.asc_nulls_first() for c in cols + rest])
+    ranked = normal.withColumn("_seq_pos", F.row_number().over(within))
+    out = ranked.join(offset_df, "_seq_bucket").withColumn(id_col, (start_col + F.col("_seq_pos")).cast("bigint"))
+    out = out.drop("_seq_bucket", "_seq_offset", "_seq_pos")
+    if not hot:
+        return out
+    return out.unionByName(_number_hot(keyed.where(F.col("_seq_bucket").isin(hot)), id_col, cols + rest, offset_df, start_col, chunk_rows))
+
+
+def _number_hot(rows: DataFrame, id_col: str, cols, offset_df: DataFrame, start_col: Column, chunk_rows: int) -> DataFrame:
+    """Number the rows of hot buckets by blocks of copies, expanded in chunks."""
+    names = [c for c in rows.columns if c != "_seq_bucket"]
+    copies = rows.groupBy("_seq_bucket", *names).agg(F.count(F.lit(1)).alias("_seq_n"))
+    before = (
+        Window.partitionBy("_seq_bucket")
+        .orderBy(*[c.asc_nulls_first() for c in cols])
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    within = Window.partitionBy("_seq_bucket").orderBy(*[c.asc_nulls_first() for c in cols])
-    ranked = keyed.withColumn("_seq_rank", F.row_number().over(within))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return (
-        ranked.join(F.broadcast(offsets), "_seq_bucket")
-        .withColumn(id_col, (start_col - 1 + F.col("_seq_offset") + F.col("_seq_rank")).cast("bigint"))
-        .drop("_seq_bucket", "_seq_offset", "_seq_rank")
+    blocks = copies.withColumn("_seq_block", F.coalesce(F.sum("_seq_n").over(before), F.lit(0)))
+    n_chunks = F.ceil(F.col("_seq_n") / F.lit(chunk_rows)).cast("int")
+    chunks = blocks.withColumn("_seq_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+    chunks = chunks.repartition("_seq_bucket", "_seq_block", "_seq_chunk")
+    lo = F.col("_seq_chunk") * chunk_rows
+    hi = F.least(F.col("_seq_n"), lo + chunk_rows) - 1
+    expanded = chunks.withColumn("_seq_pos", F.explode(F.sequence(lo, hi)))
+    numbered = expanded.join(offset_df, "_seq_bucket").withColumn(
+        id_col, (start_col + F.col("_seq_block") + F.col("_seq_pos") + 1).cast("bigint")
     )
+    return numbered.select(*names, id_col)

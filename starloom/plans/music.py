@@ -276,7 +276,7 @@ def songplays_upsert_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return _fact_columns(matched, epoch_millis("ts"))
 
 
-def number_plays(rows: DataFrame, start: int | Column = 1, materialize: bool = False) -> DataFrame:
+def number_plays(rows: DataFrame, start: int = 1, materialize: bool = False) -> DataFrame:
     """Give plays gap-free sequence ids from ``start`` and keep fact columns.
 
     ``materialize`` computes the matched plays once (checkpointed) before
