@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,13 +71,8 @@ def read_sas_files(
     n_files = paths.count()
     if n_files == 0:
         return spark.createDataFrame([], schema)
-    numbered = paths.withColumn("__i", F.row_number().over(_by_path()) - 1)
+    # one row per file: the listing is small
+    numbered = paths.withColumn("__i", F.row_number().over(Window.orderBy("path")) - 1)
     spread = numbered.repartitionByRange(n_files, "__i").select("path")
     return spread.mapInPandas(_decoder(schema, fmt, encoding, chunk_rows), schema)
 
-
-def _by_path():
-    from pyspark.sql import Window
-
-    # one row per file: the listing is small
-    return Window.orderBy("path")
