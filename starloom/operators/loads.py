@@ -11,9 +11,9 @@ system Spark writes to) and offers the load modes of a warehouse:
 * ``overwrite_partitions``  rewrite only the partitions present in a result
 
 Writes conform the result to the table's declared schema (by name, with
-casts) so a table keeps its types across loads.  A load whose result reads
-the table it replaces is first checkpointed to the shared checkpoint folder,
-so the overwrite never reads the files it deletes.
+casts) so a table keeps its types across loads.  A replacement is written as
+a new version of the table and committed by one appended record, so it is
+atomic and may read the version it replaces.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.aggregates import first_per_key
-from starloom.session import ensure_checkpoint_dir
 
 
 def conform(df: DataFrame, schema: T.StructType, by_position: bool = False) -> DataFrame:
@@ -44,48 +43,71 @@ def conform(df: DataFrame, schema: T.StructType, by_position: bool = False) -> D
 
 
 class TableStore:
-    """Named Parquet tables under ``location``."""
+    """Named Parquet tables under ``location``, each kept as numbered versions.
+
+    A table's rows live in ``<location>/<name>/v<N>``; the current version is
+    the largest one recorded in the table's append-only commit log
+    ``<location>/<name>/commits``.  ``replace`` writes a new version and
+    then records it, so a failure at any point leaves the previous version
+    current and readable, and a replacement may read the version it
+    replaces.  ``append`` and ``overwrite_partitions`` add to or rewrite
+    partitions of the current version in place.  One writer per table is
+    assumed; versions are kept, not deleted.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schemas: dict[str, T.StructType] = {}
         self.partitions: dict[str, list[str]] = {}
-        self._written: set[str] = set()
+        self._versions: dict[str, int | None] = {}
 
-    def path(self, name: str) -> str:
+    def _base(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def path(self, name: str) -> str:
+        """The folder of the current version of ``name`` (version 1 if none)."""
+        return f"{self._base(name)}/v{self._current(name) or 1:06d}"
+
+    # -- versions -----------------------------------------------------------
+    def _current(self, name: str) -> int | None:
+        if name not in self._versions:
+            try:
+                top = self.spark.read.parquet(f"{self._base(name)}/commits").agg(F.max("version")).first()[0]
+            except AnalysisException:
+                top = None
+            self._versions[name] = top
+        return self._versions[name]
+
+    def _commit(self, name: str, version: int) -> None:
+        row = self.spark.createDataFrame([(version,)], "version int")
+        row.coalesce(1).write.mode("append").parquet(f"{self._base(name)}/commits")
+        self._versions[name] = version
+
     # -- definition -------------------------------------------------------
     def exists(self, name: str) -> bool:
-        """Whether ``name`` has files (a declared table without loads has none)."""
-        if name in self._written:
-            return True
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return False
-        self._written.add(name)
-        return True
+        """Whether ``name`` has a committed version (a declared table without loads has none)."""
+        return self._current(name) is not None
 
     def create(self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
         """Declare ``name`` with ``schema`` if absent; stored rows are kept.
 
-        A declared table reads as empty until its first load writes files, so
-        creating a table costs no job.
+        A declared table reads as empty until its first load, so creating a
+        table costs no job.
         """
         self.schemas[name] = schema
         self.partitions[name] = list(partition_by)
 
     def drop_rows(self, name: str) -> None:
-        """Recreate ``name`` empty (the table keeps its schema)."""
-        empty = self.spark.createDataFrame([], self.schemas[name])
-        self._write(empty, name, "overwrite")
+        """Make an empty version of ``name`` current (the table keeps its schema)."""
+        self.replace(name, self.spark.createDataFrame([], self.schemas[name]))
 
     # -- reads ------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        if name in self.schemas and not self.exists(name):
-            return self.spark.createDataFrame([], self.schemas[name])
+        if not self.exists(name):
+            if name in self.schemas:
+                return self.spark.createDataFrame([], self.schemas[name])
+            raise ValueError(f"table {name} has no committed version")
         reader = self.spark.read
         if name in self.schemas:
             reader = reader.schema(self.schemas[name])
@@ -99,7 +121,7 @@ class TableStore:
         schema = self.schemas.get(name)
         return df if schema is None else conform(df, schema)
 
-    def _write(self, df: DataFrame, name: str, mode: str, sort_within: Sequence[str] = (), dynamic: bool = False) -> None:
+    def _write(self, df: DataFrame, name: str, target: str, mode: str, sort_within: Sequence[str] = (), dynamic: bool = False) -> None:
         parts = self.partitions.get(name) or []
         if sort_within:
             if parts:
@@ -110,24 +132,30 @@ class TableStore:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         if parts:
             writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
-        self._written.add(name)
+        writer.parquet(target)
+
+    def replace(self, name: str, df: DataFrame, sort_within: Sequence[str] = ()) -> None:
+        """Delete all rows of ``name``, then insert ``df``: a new version.
 
-    def replace(self, name: str, df: DataFrame, reads_target: bool = False, sort_within: Sequence[str] = ()) -> None:
-        """Delete all rows of ``name``, then insert ``df``."""
-        df = self._prepared(name, df)
-        if reads_target:
-            ensure_checkpoint_dir(self.spark)
-            df = df.checkpoint(eager=True)
-        self._write(df, name, "overwrite", sort_within)
+        ``df`` may read the current version of ``name``.
+        """
+        version = (self._current(name) or 0) + 1
+        self._write(self._prepared(name, df), name, f"{self._base(name)}/v{version:06d}", "overwrite", sort_within)
+        self._commit(name, version)
 
     def append(self, name: str, df: DataFrame, sort_within: Sequence[str] = ()) -> None:
         """Insert ``df`` into ``name``, keeping stored rows and duplicates."""
-        self._write(self._prepared(name, df), name, "append", sort_within)
+        if not self.exists(name):
+            self.replace(name, df, sort_within)
+            return
+        self._write(self._prepared(name, df), name, self.path(name), "append", sort_within)
 
     def overwrite_partitions(self, name: str, df: DataFrame, sort_within: Sequence[str] = ()) -> None:
         """Replace only the partitions of ``name`` that ``df`` has rows for."""
-        self._write(self._prepared(name, df), name, "overwrite", sort_within, dynamic=True)
+        if not self.exists(name):
+            self.replace(name, df, sort_within)
+            return
+        self._write(self._prepared(name, df), name, self.path(name), "overwrite", sort_within, dynamic=True)
 
     def insert_if_absent(
         self, name: str, df: DataFrame, keys: Sequence[str], order: Sequence[str], unique_batch: bool = False
@@ -154,7 +182,7 @@ class TableStore:
         keys: Sequence[str],
         update: Sequence[str],
     ) -> None:
-        """Merge ``batch`` (one row per key) into ``name``.
+        """Merge ``batch`` (one row per key) into ``name`` as a new version.
 
         New keys insert the batch row.  For stored keys only the ``update``
         columns take the batch's values, even NULLs; other columns keep the
@@ -173,4 +201,4 @@ class TableStore:
                 picked.append(F.when(F.col("b.__in_batch"), F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
             else:
                 picked.append(F.when(F.col("s.__in_store"), F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
-        self.replace(name, merged.select(*picked), reads_target=True)
+        self.replace(name, merged.select(*picked))

@@ -138,3 +138,22 @@ def test_sequence_ids_split_hot_copies(spark):
     assert sorted(r.sid for r in rows) == list(range(5, 5 + 9000))
     again = sequence_ids(df.repartition(5), "sid", ["a", "b"], start=5, buckets=13, hot_bucket_rows=500, chunk_rows=64)
     assert sorted((r.a, r.b, r.sid) for r in rows) == sorted((r.a, r.b, r.sid) for r in again.collect())
+
+
+def test_failed_replace_keeps_the_previous_version(spark):
+    location = new_workspace(spark, "test_replace")
+    schema = spark.createDataFrame([], "k long").schema
+    store = TableStore(spark, location)
+    store.create("t", schema)
+    store.replace("t", spark.range(3).withColumnRenamed("id", "k"))
+    failing = spark.range(5).select(
+        F.when(F.col("id") == 4, F.raise_error(F.lit("failed on purpose"))).otherwise(F.col("id")).alias("k")
+    )
+    with pytest.raises(Exception):
+        store.replace("t", failing)
+    assert sorted(r.k for r in store.read("t").collect()) == [0, 1, 2]
+    reopened = TableStore(spark, location)
+    reopened.create("t", schema)
+    assert sorted(r.k for r in reopened.read("t").collect()) == [0, 1, 2]
+    reopened.upsert("t", spark.range(2, 4).withColumnRenamed("id", "k"), ["k"], [])
+    assert sorted(r.k for r in reopened.read("t").collect()) == [0, 1, 2, 3]
