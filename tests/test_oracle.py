@@ -95,3 +95,9 @@ def test_arrivals_vs_gini_single_scan_job(spark, sf001):
 
     assert_same(J.arrivals_vs_gini(spark, sf001), sf001, IS.ARRIVALS_VS_GINI_SQL, ordered=True)
     assert_same(J.arrivals_vs_gini_preaggregated(spark, sf001), sf001, IS.ARRIVALS_VS_GINI_PREAGGREGATED_SQL, ordered=True)
+
+
+def test_sql_over_a_view_named_with_spaces(spark, sf001):
+    cities = read_table(spark, sf001, "city_demographics")
+    df = P.city_state_counts(spark, cities, view="us cities demographics")
+    assert_same(df, sf001, IS.CITY_STATE_COUNTS_SQL)
