@@ -47,8 +47,11 @@ def arrival_period_ranges(arrivals: DataFrame) -> DataFrame:
 
 
 def city_state_counts(spark: SparkSession, cities: DataFrame, view: str = "city_demographics") -> DataFrame:
-    """Distinct state codes and states, by SQL over a registered view."""
-    cities.createOrReplaceTempView(view)
+    """Distinct state codes and states, by SQL over a registered view.
+
+    The view name is quoted, so it may hold spaces.
+    """
+    cities.createOrReplaceTempView(f"`{view}`")
     return spark.sql(
         f"SELECT count(DISTINCT state_code) AS state_codes, count(DISTINCT state) AS states FROM `{view}`"
     )
