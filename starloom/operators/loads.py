@@ -52,15 +52,22 @@ class TableStore:
     current and readable, and a replacement may read the version it
     replaces.  ``append`` and ``overwrite_partitions`` add to or rewrite
     partitions of the current version in place.  One writer per table is
-    assumed; versions are kept, not deleted.
+    assumed.
+
+    After each commit the store removes versions older than the previous one
+    that it wrote itself in this run (``keep_versions`` = 2 keeps the current
+    and the previous version); versions written by earlier runs are never
+    removed.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, keep_versions: int = 2):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.keep_versions = max(1, keep_versions)
         self.schemas: dict[str, T.StructType] = {}
         self.partitions: dict[str, list[str]] = {}
         self._versions: dict[str, int | None] = {}
+        self._made: dict[str, list[int]] = {}
 
     def _base(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -83,6 +90,11 @@ class TableStore:
         row = self.spark.createDataFrame([(version,)], "version int")
         row.coalesce(1).write.mode("append").parquet(f"{self._base(name)}/commits")
         self._versions[name] = version
+        made = self._made.setdefault(name, [])
+        made.append(version)
+        for old in [v for v in made if v <= version - self.keep_versions]:
+            if _remove_folder(f"{self._base(name)}/v{old:06d}"):
+                made.remove(old)
 
     # -- definition -------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -202,3 +214,16 @@ class TableStore:
             else:
                 picked.append(F.when(F.col("s.__in_store"), F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
         self.replace(name, merged.select(*picked))
+
+
+def _remove_folder(uri: str) -> bool:
+    """Delete a folder this store wrote; False when its file system is not
+    reachable from Python (the folder is then left in place)."""
+    try:
+        from pyarrow import fs
+
+        filesystem, path = fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
+        filesystem.delete_dir(path)
+        return True
+    except Exception:
+        return False
