@@ -338,6 +338,21 @@ def plays_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.orderBy("weekday", "hour")
 
 
+def listener_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listening session (userId, sessionId) of plays with a time: first
+    and last play, plays, distinct song titles and seconds listened (summed
+    exactly in decimal).  A very active listener is combined map-side."""
+    events, _ = _inputs(spark, tables_dir)
+    p = M.plays(events, ["ts"])
+    return p.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id")).agg(
+        F.min(epoch_millis("ts")).alias("first_play"),
+        F.max(epoch_millis("ts")).alias("last_play"),
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("song").alias("songs"),
+        F.sum(F.col("length").cast("decimal(18,5)")).cast("double").alias("seconds"),
+    )
+
+
 def refresh_play_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hash play ids held by more than one refresh-profile fact row."""
     events, records = _inputs(spark, tables_dir)

@@ -398,3 +398,11 @@ SECOND_RUN_ROW_COUNTS_SQL = " UNION ALL ".join(
     for p, tables in _PROFILE_TABLES.items()
     for t, sql in tables.items()
 )
+
+LISTENER_SESSIONS_SQL = """
+SELECT userId AS user_id, sessionId AS session_id, min(epoch_ms(ts)) AS first_play, max(epoch_ms(ts)) AS last_play,
+       count(*) AS plays, count(DISTINCT song) AS songs,
+       CAST(sum(CAST(length AS DECIMAL(18,5))) AS DOUBLE) AS seconds
+FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL
+GROUP BY userId, sessionId
+"""
