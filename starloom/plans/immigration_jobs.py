@@ -148,6 +148,23 @@ def arrivals_by_state(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
     ).limit(k)
 
 
+def arrival_stay_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between arrival and departure per visa category and residence
+    country, over cleaned arrivals with both days known and the departure
+    not before the arrival: arrivals counted, mean and longest stay."""
+    (arrivals,) = _read(spark, tables_dir, ARRIVALS)
+    a = C.clean_arrivals(arrivals)
+    known = F.col("arrdate").isNotNull() & ~F.isnan("arrdate") & F.col("depdate").isNotNull() & ~F.isnan("depdate")
+    stays = a.where(known & (F.col("depdate") >= F.col("arrdate"))).select(
+        F.col("i94visa").alias("visa_type_code"),
+        F.col("i94res").alias("residence_country_code"),
+        (F.col("depdate") - F.col("arrdate")).alias("days"),
+    )
+    return stays.groupBy("visa_type_code", "residence_country_code").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.avg("days").alias("avg_days"), F.max("days").alias("max_days")
+    )
+
+
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every input table."""
     prepare(spark)

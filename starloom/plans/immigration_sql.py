@@ -339,3 +339,12 @@ UNION ALL SELECT 'gini_values', 'drop_duplicate_rows',
          AND year IS NULL AND (value IS NULL OR isnan(value)) AND source IS NULL)),
        (SELECT count(*) FROM ({CLEAN_GINI_VALUES_SQL})), ''
 """
+
+ARRIVAL_STAY_LENGTH_SQL = f"""
+SELECT i94visa AS visa_type_code, i94res AS residence_country_code, count(*) AS arrivals,
+       avg(depdate - arrdate) AS avg_days, max(depdate - arrdate) AS max_days
+FROM ({CLEAN_ARRIVALS_SQL})
+WHERE arrdate IS NOT NULL AND NOT isnan(arrdate) AND depdate IS NOT NULL AND NOT isnan(depdate)
+  AND depdate >= arrdate
+GROUP BY i94visa, i94res
+"""
