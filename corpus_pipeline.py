@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe, language_id, mixing, simhash
+from starloom.llm.batches import prepare_texts
 from starloom.llm.jobs import bpe_digests
-from starloom.session import new_workspace, prepare
+from starloom.session import new_workspace
 
 # A text whose likeliest language is less likely than this is no text in any known language.
 LEAST_SCORE = 0.5
@@ -20,6 +21,7 @@ LEAST_SCORE = 0.5
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents written in one of the languages that the labelled documents have."""
+    prepare_texts(spark)
     found = language_id.predict(docs, language_id.train(docs))
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)
     return found.where(known).select(*docs.columns)
@@ -27,17 +29,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
+    prepare_texts(spark)
     found = simhash.near_duplicates(docs)
     return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents drawn so that the sources come near their target weights; some come twice, some not at all."""
+    prepare_texts(spark)
     return mixing.mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document with the digests that prove the round trip."""
+    prepare_texts(spark)
     return bpe_digests(docs, bpe.default_tokenizer("byte_bpe_50k.json"))
 
 
@@ -51,7 +56,6 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, writing each result to the shared folder."""
-    prepare(spark)
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
     path = new_workspace(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):

@@ -9,8 +9,8 @@ and shortened.  The result equals applying the merges in order, without ever
 applying them.  Decoding copies each token's bytes out of one byte table
 through a table of offsets.
 
-Texts hold few distinct words, so each Python worker remembers the ids of the
-words it has seen, up to ``CACHE_WORDS``; the memory only saves time.
+Texts repeat their words, so each Python worker remembers the ids of words and
+pieces it has seen, up to ``CACHE_WORDS`` of each; the memory only saves time.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A text may be cut before a space that a visible character follows: no piece spans that point.
 WORD_START = re.compile(r" (?=[^\s᠎])")
-# Words one Python worker remembers before it starts afresh (about 150 bytes each).
-CACHE_WORDS = 1_000_000
+# Words, and pieces, that one Python worker remembers before it starts afresh (about 150 bytes each).
+CACHE_WORDS = 400_000
 # Tokens decoded at a time, which bounds the memory that a very long text takes.
 DECODE_TOKENS = 1 << 18
 NEVER = 1 << 40
@@ -50,17 +50,17 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Words(dict):
-    """Ids of words as little-endian unsigned 32-bit integers, encoded on first use."""
+class Known(dict):
+    """Ids of strings as little-endian unsigned 32-bit integers, encoded on first use."""
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, string: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        ids = self[word] = np.array(self.encode(word), "<u4").tobytes()
+        ids = self[string] = self.encode(string)
         return ids
 
 
@@ -104,58 +104,68 @@ class ByteBpe:
         }
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.first_words, self.words = Words(self.encode_word), Words(lambda word: self.encode_word(" " + word))
+        self.pieces = Known(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
+        self.words = Known(lambda word: self.encode_word(" " + word))
 
     def fits(self, left: int, right: int) -> bool:
-        """Whether the merges leave the border between two adjacent tokens alone.
+        """Whether the merges leave the border between two adjacent tokens alone; kept in the table of pairs.
 
         On the left side of the border stand, over time, ever larger endings
         of ``left``; on the right side, ever larger beginnings of ``right``.
         The border vanishes if two of them merge before either grows.
         """
-        known = self.compatible.get((left, right))
-        if known is None:
-            known, ending, left_grows = True, left, NEVER
-            while known:
-                beginning, right_grows = right, NEVER
-                while known:
-                    rank = self.pairs.get((ending, beginning), NEVER)
-                    known = not (rank < left_grows and rank <= right_grows and rank < NEVER)
-                    if beginning not in self.parts:
-                        break
-                    beginning, _, right_grows = self.parts[beginning]
-                if ending not in self.parts:
+        fits, ending, left_grows = True, left, NEVER
+        while fits:
+            beginning, right_grows = right, NEVER
+            while fits:
+                rank = self.pairs.get((ending, beginning), NEVER)
+                fits = rank == NEVER or rank >= left_grows or rank > right_grows
+                if beginning not in self.parts:
                     break
-                _, ending, left_grows = self.parts[ending]
-            if len(self.compatible) >= 4 * CACHE_WORDS:
-                self.compatible.clear()
-            self.compatible[left, right] = known
-        return known
+                beginning, _, right_grows = self.parts[beginning]
+            if ending not in self.parts:
+                break
+            _, ending, left_grows = self.parts[ending]
+        if len(self.compatible) >= CACHE_WORDS:
+            self.compatible.clear()
+        self.compatible[left, right] = fits
+        return fits
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one piece, to which the merges apply without further cuts."""
         longest: list = [None] * len(piece)
         for end, match in self.automaton.iter(piece.decode("latin-1")):
             longest[end + 1 - match[0]] = match  # later matches from the same start are longer
+        size, match = len(piece), longest[0]
+        if match[0] == size:
+            return [match[1]]
+        known, shorter = self.compatible, self.shorter
         taken: list[tuple[int, int]] = []
         dead_ends: set[int] = set()
-        at, match = 0, longest[0]
+        at, last = 0, None
         while True:
-            while match and (at + match[0] in dead_ends or taken and not self.fits(taken[-1][1], match[1])):
-                match = self.shorter[match[1]]
+            while match:
+                if at + match[0] not in dead_ends:
+                    if last is None:
+                        break
+                    pair = last[1], match[1]
+                    if known[pair] if pair in known else self.fits(*pair):
+                        break
+                match = shorter[match[1]]
             if match:
                 taken.append(match)
                 at += match[0]
-                if at == len(piece):
+                if at == size:
                     return [token for _, token in taken]
-                match = longest[at]
+                last, match = match, longest[at]
             else:
                 dead_ends.add(at)
                 match = taken.pop()
                 at -= match[0]
+                last = taken[-1] if taken else None
 
-    def encode_word(self, word: str) -> list[int]:
-        return [i for piece in self.pattern.findall(word) for i in self.encode_piece(piece.encode())]
+    def encode_word(self, word: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(word)))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
@@ -166,7 +176,7 @@ class ByteBpe:
                 found.append(np.array([self.special[part]], "<u4").tobytes())
             elif part:
                 first, *rest = WORD_START.split(part)
-                found.append(self.first_words[first] if first else b"")
+                found.append(self.encode_word(first))
                 found.extend(map(self.words.__getitem__, rest))
         return b"".join(found)
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe, html_text, imatch, language_id, mixing, neighbours, sharding, simhash, token_files, warc
+from starloom.llm.batches import prepare_texts
 from starloom.llm.vantage_tree import nearest
-from starloom.session import new_workspace, prepare
+from starloom.session import new_workspace
 from starloom.tables import read_table
 
 # Documents whose id has this remainder are kept out of training, to measure accuracy on.
@@ -22,14 +23,14 @@ SMALLEST_REVISIT = 100
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page, with its length in characters."""
-    prepare(spark)
+    prepare_texts(spark)
     texts = html_text.main_text(read_table(spark, tables_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document, and the smallest id among those it is linked to."""
-    prepare(spark)
+    prepare_texts(spark)
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -41,7 +42,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads the one with the smallest id holds the payload, and the others
     refer to it, unless the payload is too small to save anything.
     """
-    prepare(spark)
+    prepare_texts(spark)
     warc.register(spark)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", payload.alias("payload"))
@@ -78,7 +79,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 3, 1, 2, repeating."""
-    prepare(spark)
+    prepare_texts(spark)
     docs = read_table(spark, tables_dir, "documents")
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -87,7 +88,7 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, number and checksum of every document's token ids, read back from the files they are written to."""
-    prepare(spark)
+    prepare_texts(spark)
     path = new_workspace(spark, "tokens")
     docs = read_table(spark, tables_dir, "documents")
     token_files.write_token_files(docs, path, bpe.default_tokenizer("word_bpe_49k.json"), END_ID)
@@ -97,7 +98,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is held out from training."""
-    prepare(spark)
+    prepare_texts(spark)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT
     docs = read_table(spark, tables_dir, "documents").withColumn("held_out", held_out)
     model = language_id.train(docs.where("NOT held_out"))
@@ -106,7 +107,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard and slot after shuffling the corpus into 16 shards of equal row counts."""
-    prepare(spark)
+    prepare_texts(spark)
     path = new_workspace(spark, "shards")
     sharding.write_shards(read_table(spark, tables_dir, "documents"), path)
     text = F.col("text").cast("binary")
@@ -127,7 +128,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     The edited text ends in the beginning of the next document.  ``near_edited``
     compares a document with its edited text, ``near_next`` with that next document.
     """
-    prepare(spark)
+    prepare_texts(spark)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     order = neighbours.next_ids(docs)
     texts = neighbours.with_edited(docs, order)
@@ -156,14 +157,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest of all vectors for every vector whose id is divisible by 20."""
-    prepare(spark)
+    prepare_texts(spark)
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text they decode to, as digests."""
-    prepare(spark)
+    prepare_texts(spark)
     return bpe_digests(read_table(spark, tables_dir, "documents"), bpe.default_tokenizer("byte_bpe_50k.json"))
 
 
