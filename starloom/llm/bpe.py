@@ -10,7 +10,7 @@ applying them.  Decoding copies each token's bytes out of one byte table
 through a table of offsets.
 
 Texts repeat their words, so each Python worker remembers the ids of words and
-pieces it has seen, up to ``CACHE_WORDS`` of each; the memory only saves time.
+pieces it saw first, ``CACHE_WORDS`` of each; the memory only saves time.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A text may be cut before a space that a visible character follows: no piece spans that point.
 WORD_START = re.compile(r" (?=[^\s᠎])")
-# Words, and pieces, that one Python worker remembers before it starts afresh (about 150 bytes each).
-CACHE_WORDS = 400_000
+# Words, and pieces, that one Python worker remembers (about 150 bytes each).
+CACHE_WORDS = 300_000
 # Tokens decoded at a time, which bounds the memory that a very long text takes.
 DECODE_TOKENS = 1 << 18
 NEVER = 1 << 40
@@ -58,9 +58,9 @@ class Known(dict):
         self.encode = encode
 
     def __missing__(self, string: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        ids = self[string] = self.encode(string)
+        ids = self.encode(string)
+        if len(self) < CACHE_WORDS:
+            self[string] = ids
         return ids
 
 
@@ -126,9 +126,8 @@ class ByteBpe:
             if ending not in self.parts:
                 break
             _, ending, left_grows = self.parts[ending]
-        if len(self.compatible) >= CACHE_WORDS:
-            self.compatible.clear()
-        self.compatible[left, right] = fits
+        if len(self.compatible) < CACHE_WORDS:
+            self.compatible[left, right] = fits
         return fits
 
     def encode_piece(self, piece: bytes) -> list[int]:
