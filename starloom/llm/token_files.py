@@ -10,13 +10,16 @@ place.  Beside the files lies a Parquet table with the place of every document.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,30 +29,42 @@ from starloom.llm.storage import open_folder
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
-# Words one Python worker remembers before it starts afresh.
-CACHE_WORDS = 1_000_000
-WORD_GAP = re.compile("[ \n]+")
+# Pieces of text that one Python worker remembers before it starts afresh.
+CACHE_PIECES = 800_000
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, encoding each distinct word once."""
+    """A lower-casing tokenizer that drops white space, encoding each distinct piece of a text once.
+
+    Texts are cut where the tokenizer would cut them, after the same
+    normalisation, and only pieces not seen before go to the tokenizer.  Texts
+    in which that could differ (a final sigma, a special token written out) go
+    to it whole.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        spec = json.loads(self.tokenizer.to_str())
+        if [n["type"] for n in spec["normalizer"]["normalizers"]] != ["NFC", "Replace", "Lowercase"]:
+            raise ValueError(f"{path} does not lower-case its text and drop white space")
+        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.whole = re.compile("|".join(["[\x1c-\x1fΣİ]", *(re.escape(t["content"]) for t in spec["added_tokens"])]))
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every whole text, without special tokens at its ends."""
-        words = [WORD_GAP.split(text) for text in texts]
-        if len(self.known) > CACHE_WORDS:
+        pieces = [
+            [text] if self.whole.search(text) else self.pattern.findall(normalize("NFC", text).lower()) for text in texts
+        ]
+        if len(self.known) > CACHE_PIECES:
             self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, some)), self.dtype) for some in words]
+        new = list(set().union(*pieces) - self.known.keys())
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, some)), self.dtype) for some in pieces]
 
 
 @lru_cache(maxsize=2)
