@@ -26,7 +26,8 @@ PARTS = 63
 TELLING_PARTS = 8
 # What separates terms: everything in ASCII that is neither letter nor digit.
 BETWEEN_TERMS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-EMPTY = 0
+# Hash of no terms at all.
+EMPTY = 43
 
 
 def distinct_terms(text: Column) -> Column:
@@ -54,7 +55,7 @@ def lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFr
 
 
 def short_hash(terms: Column) -> Column:
-    """Hash of a list of terms from 1 to 65535."""
+    """Hash of a list of terms from 1 to 65535; an empty list gives EMPTY, as xxhash64 then returns its seed, 42."""
     return (F.pmod(F.xxhash64(terms), F.lit(65535)) + 1).cast("int")
 
 
@@ -62,7 +63,7 @@ def hashes(texts: DataFrame, keys: list[str], terms: DataFrame) -> DataFrame:
     """Add ``hashes`` to the distinct ``keys`` of ``texts`` (keys, text): PARTS + 1 numbers.
 
     The first is that of all the document's lexicon terms, or of all its terms
-    if the lexicon has none of them.  Then comes one for each part, 0 if the
+    if the lexicon has none of them.  Then comes one for each part, EMPTY if the
     document has no term in it.  Equal texts have equal hashes; null and empty
     texts have the same.
     """
@@ -79,9 +80,7 @@ def hashes(texts: DataFrame, keys: list[str], terms: DataFrame) -> DataFrame:
 
 def part_hash(part: int) -> Column:
     """Hash of those terms in the column ``found`` that belong to ``part``; EMPTY if there are none."""
-    own = F.filter("found", lambda entry: entry["parts"].bitwiseAND(F.lit(1 << part)) != 0)
-    terms = F.transform(own, lambda entry: entry["term"])
-    return F.when(F.size(own) > 0, short_hash(terms)).otherwise(EMPTY)
+    return short_hash(F.filter("found", lambda entry: entry["parts"].bitwiseAND(F.lit(1 << part)) != 0))
 
 
 def as_text(numbers: Column) -> Column:
