@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.util import as_col
+from starloom.session import ensure_checkpoint_dir
 
-# Hash buckets used when numbering rows.  The bucket-offset table has at most
-# this many rows (about 1 MB when broadcast); each bucket is ranked in one task.
+# Hash buckets used when numbering rows.  The table of bucket offsets has at most
+# this many rows (about 1 MB when broadcast).
 ID_BUCKETS = 1 << 16
-# A bucket with more rows than this is numbered by blocks of copies instead of
-# being ranked in one task.
-HOT_BUCKET_ROWS = 20_000_000
-# Rows one task emits per block chunk when expanding copies.
+# Copies of a row that one task emits at a time.
 CHUNK_ROWS = 1_000_000
 
 
@@ -42,71 +40,42 @@ def sequence_ids(
     start: int = 1,
     buckets: int = ID_BUCKETS,
     materialize: bool = False,
-    hot_bucket_rows: int = HOT_BUCKET_ROWS,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps, repeatably.
 
-    Rows are spread over ``buckets`` hash buckets of ``order_cols``.  The
-    bucket sizes (at most ``buckets`` rows, so small enough to bring to the
-    driver) give each bucket its offset.  Rows of an ordinary bucket are
-    ranked by ``order_cols`` (then the other columns) within it.  A bucket
-    above ``hot_bucket_rows`` can only be large because many rows repeat the
-    same order values, so its rows are first counted per distinct row (copies
-    combine map-side), each distinct row gets a block of consecutive ids, and
-    the blocks are expanded in chunks of ``chunk_rows`` spread over tasks: no
-    task ranks or emits a hot group alone.  The same input always gets the
-    same numbers; copies are interchangeable.
+    Equal rows are counted first, before any shuffle, so copies of one row
+    never meet in a task.  The distinct rows are spread over ``buckets`` hash
+    buckets; running sums of the counts, over the buckets and within each by
+    ``order_cols`` (then the other columns), give each distinct row a block of
+    consecutive ids.  The blocks are expanded in chunks of ``chunk_rows``
+    spread over tasks.  The same input always gets the same numbers; copies
+    are interchangeable.
 
-    With ``materialize`` the bucketed rows are checkpointed (to the shared
+    With ``materialize`` the counted rows are checkpointed (to the shared
     checkpoint folder) so that an expensive input is computed exactly once.
     """
-    cols = [F.col(c) for c in order_cols]
-    rest = [F.col(c) for c in df.columns if c not in order_cols]
-    keyed = df.withColumn("_seq_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
+    names = df.columns
+    order = [F.col(c).asc_nulls_first() for c in [*order_cols, *(c for c in names if c not in order_cols)]]
+    counted = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_seq_n"))
+    counted = counted.withColumn("_seq_bucket", F.pmod(F.xxhash64(*names), F.lit(buckets)))
     if materialize:
-        from starloom.session import ensure_checkpoint_dir
-
         ensure_checkpoint_dir(df.sparkSession)
-        keyed = keyed.repartition("_seq_bucket").checkpoint(eager=True)
-    sizes = sorted((r[0], r[1]) for r in keyed.groupBy("_seq_bucket").count().collect())
-    offsets, running = [], 0
-    for bucket, n in sizes:
-        offsets.append((bucket, running))
-        running += n
-    hot = [b for b, n in sizes if n > hot_bucket_rows]
-    spark = df.sparkSession
-    # one row per bucket: at most `buckets` rows
-    offset_df = F.broadcast(spark.createDataFrame(offsets, "_seq_bucket long, _seq_offset long"))
-    start_col = F.lit(start - 1) + F.col("_seq_offset")
-
-    normal = keyed.where(~F.col("_seq_bucket").isin(hot)) if hot else keyed
-    within = Window.partitionBy("_seq_bucket").orderBy(*[c.asc_nulls_first() for c in cols + rest])
-    ranked = normal.withColumn("_seq_pos", F.row_number().over(within))
-    out = ranked.join(offset_df, "_seq_bucket").withColumn(id_col, (start_col + F.col("_seq_pos")).cast("bigint"))
-    out = out.drop("_seq_bucket", "_seq_offset", "_seq_pos")
-    if not hot:
-        return out
-    return out.unionByName(_number_hot(keyed.where(F.col("_seq_bucket").isin(hot)), id_col, cols + rest, offset_df, start_col, chunk_rows))
-
+        counted = counted.checkpoint(eager=True)
 
-def _number_hot(rows: DataFrame, id_col: str, cols, offset_df: DataFrame, start_col: Column, chunk_rows: int) -> DataFrame:
-    """Number the rows of hot buckets by blocks of copies, expanded in chunks."""
-    names = [c for c in rows.columns if c != "_seq_bucket"]
-    copies = rows.groupBy("_seq_bucket", *names).agg(F.count(F.lit(1)).alias("_seq_n"))
-    before = (
-        Window.partitionBy("_seq_bucket")
-        .orderBy(*[c.asc_nulls_first() for c in cols])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    blocks = copies.withColumn("_seq_block", F.coalesce(F.sum("_seq_n").over(before), F.lit(0)))
-    n_chunks = F.ceil(F.col("_seq_n") / F.lit(chunk_rows)).cast("int")
-    chunks = blocks.withColumn("_seq_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
-    chunks = chunks.repartition("_seq_bucket", "_seq_block", "_seq_chunk")
-    lo = F.col("_seq_chunk") * chunk_rows
-    hi = F.least(F.col("_seq_n"), lo + chunk_rows) - 1
-    expanded = chunks.withColumn("_seq_pos", F.explode(F.sequence(lo, hi)))
-    numbered = expanded.join(offset_df, "_seq_bucket").withColumn(
-        id_col, (start_col + F.col("_seq_block") + F.col("_seq_pos") + 1).cast("bigint")
-    )
-    return numbered.select(*names, id_col)
+    earlier = Window.orderBy("_seq_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.groupBy("_seq_bucket").agg(F.sum("_seq_n").alias("_seq_total"))
+    offsets = offsets.select("_seq_bucket", F.coalesce(F.sum("_seq_total").over(earlier), F.lit(0)).alias("_seq_offset"))
+    before = Window.partitionBy("_seq_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counted.withColumn("_seq_block", F.coalesce(F.sum("_seq_n").over(before), F.lit(0)))
+    # one row per bucket: at most `buckets` rows
+    blocks = blocks.join(F.broadcast(offsets), "_seq_bucket")
+    first = F.col("_seq_offset") + F.col("_seq_block") + start
+
+    last_chunk = F.ceil(F.col("_seq_n") / F.lit(chunk_rows)).cast("bigint") - 1
+    chunks = blocks.select(*names, "_seq_n", first.alias("_seq_first"), F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_seq_chunk"))
+    chunks = chunks.repartition("_seq_first", "_seq_chunk")
+    low = F.col("_seq_chunk") * chunk_rows
+    high = F.least(F.col("_seq_n"), low + chunk_rows) - 1
+    expanded = chunks.select(*names, "_seq_first", F.explode(F.sequence(low, high)).alias("_seq_copy"))
+    return expanded.select(*names, (F.col("_seq_first") + F.col("_seq_copy")).cast("bigint").alias(id_col))

@@ -9,6 +9,7 @@ system Spark writes to) and offers the load modes of a warehouse:
 * ``insert_if_absent``  insert rows only for keys not stored yet
 * ``upsert``            insert new keys; for stored keys update chosen columns
 * ``overwrite_partitions``  rewrite only the partitions present in a result
+* ``overwrite_partition``   rewrite one named partition, also with nothing
 
 Writes conform the result to the table's declared schema (by name, with
 casts) so a table keeps its types across loads.  A replacement is written as
@@ -21,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,15 +32,20 @@ from starloom.operators.aggregates import first_per_key
 def conform(df: DataFrame, schema: T.StructType, by_position: bool = False) -> DataFrame:
     """Select ``schema``'s columns from ``df`` and cast them to its types.
 
-    By name (default) or by position.  Casts are ``try_cast``s, so a value
-    that does not convert becomes NULL instead of failing the load.
+    By name (default) or by position.  A value that does not convert fails the
+    load, so no value is lost unnoticed (this needs Spark's ANSI mode, which
+    jobs set).  Only NaN becomes NULL in a column of whole numbers.
     """
-    if by_position:
-        src = df.columns
-        return df.select(
-            *[F.col(src[i]).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-        )
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    names = df.columns if by_position else schema.names
+    types = dict(df.dtypes)
+
+    def converted(name: str, field: T.StructField) -> Column:
+        value = F.col(name)
+        if types.get(name) in ("double", "float") and isinstance(field.dataType, (T.IntegralType, T.DecimalType)):
+            value = F.when(~F.isnan(value), value)
+        return value.cast(field.dataType).alias(field.name)
+
+    return df.select(*[converted(name, field) for name, field in zip(names, schema.fields)])
 
 
 class TableStore:
@@ -81,7 +87,9 @@ class TableStore:
         if name not in self._versions:
             try:
                 top = self.spark.read.parquet(f"{self._base(name)}/commits").agg(F.max("version")).first()[0]
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 top = None
             self._versions[name] = top
         return self._versions[name]
@@ -136,9 +144,8 @@ class TableStore:
     def _write(self, df: DataFrame, name: str, target: str, mode: str, sort_within: Sequence[str] = (), dynamic: bool = False) -> None:
         parts = self.partitions.get(name) or []
         if sort_within:
-            if parts:
-                df = df.repartition(*[F.col(p) for p in parts])
-            df = df.sortWithinPartitions(*parts, *sort_within)
+            # ranges, not partition values, make up the tasks: a large partition gets several files that follow each other
+            df = df.repartitionByRange(*parts, *sort_within).sortWithinPartitions(*parts, *sort_within)
         writer = df.write.mode(mode)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -169,6 +176,21 @@ class TableStore:
             return
         self._write(self._prepared(name, df), name, self.path(name), "overwrite", sort_within, dynamic=True)
 
+    def overwrite_partition(self, name: str, values: dict, df: DataFrame, sort_within: Sequence[str] = ()) -> None:
+        """Replace the partition of ``name`` in which the partition columns have ``values`` by ``df``.
+
+        All rows of ``df`` go to that partition.  An empty ``df`` empties it.
+        """
+        df = df.withColumns({column: F.lit(value) for column, value in values.items()})
+        if not self.exists(name):
+            self.replace(name, df, sort_within)
+            return
+        rows = self._prepared(name, df).drop(*values)
+        if sort_within:
+            rows = rows.repartitionByRange(*sort_within).sortWithinPartitions(*sort_within)
+        folder = "/".join(f"{column}={values[column]}" for column in self.partitions[name])
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
+
     def insert_if_absent(
         self, name: str, df: DataFrame, keys: Sequence[str], order: Sequence[str], unique_batch: bool = False
     ) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators import cleaning as C
+from starloom.operators.aggregates import first_per_key
 from starloom.operators.loads import TableStore
 from starloom.operators.quality import check_foreign_keys, check_non_empty, check_unique_key
 from starloom.plans import immigration as I
@@ -128,24 +129,20 @@ def arrivals_vs_gini_preaggregated(spark: SparkSession, tables_dir: str) -> Data
     return _arrivals_vs_gini(spark, tables_dir, preaggregate=True)
 
 
-def arrivals_by_state(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """Arrivals per arrival state with the state's demographics; top ``k``.
+def arrivals_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per arrival state code with the state's demographics, most arrivals first.
 
-    Cleaned arrivals are counted per state code first (a partial
-    aggregation), then joined to the state dimension, whose per-state means
-    may repeat a code under several state names.
+    Cleaned arrivals are counted per state code before the join.  A code that
+    the cities list under several state names takes the first name by alphabet.
     """
     arrivals, cities = _read(spark, tables_dir, ARRIVALS, CITY_DEMOGRAPHICS)
     per_state = C.clean_arrivals(arrivals).where(F.col("i94addr").isNotNull()).groupBy(
         F.col("i94addr").alias("state_code")
     ).agg(F.count(F.lit(1)).alias("arrivals"))
-    states = I.dim_us_state(cities).drop("id").where(F.col("state_code").isNotNull())
-    out = per_state.join(states, "state_code", "left").select(
-        "state_code", "state", "arrivals", "median_age", "total_population", "average_household_size"
-    )
-    return out.orderBy(
-        F.col("arrivals").desc(), F.col("state_code").asc(), F.col("state").asc_nulls_last()
-    ).limit(k)
+    figures = ("median_age", "total_population", "average_household_size")
+    states = first_per_key(I.dim_us_state(cities).select("state_code", "state", *figures), ["state_code"], ["state", *figures])
+    out = per_state.join(states, "state_code", "left").select("state_code", "state", "arrivals", *figures)
+    return out.orderBy(F.col("arrivals").desc(), F.col("state_code").asc())
 
 
 def arrival_stay_length(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,11 +207,9 @@ def write_read_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_arrivals_month(store: TableStore, arrivals: DataFrame, year: int, month: int, table: str = "fact_immigration") -> None:
-    """Clean and shape one month of arrivals; replace only its partition."""
+    """Clean and shape one month of arrivals; replace its partition, also by nothing if the month has no rows."""
     rows = arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
-    shaped = I.fact_rows(C.clean_arrivals(rows))
-    shaped = shaped.withColumn("year", F.lit(year).cast("int")).withColumn("month", F.lit(month).cast("int"))
-    store.overwrite_partitions(table, shaped)
+    store.overwrite_partition(table, {"year": year, "month": month}, I.fact_rows(C.clean_arrivals(rows)))
 
 
 def incremental_arrivals_month(spark: SparkSession, tables_dir: str, year: int = 2016, months=(*range(1, 13), 4)) -> DataFrame:
@@ -238,7 +233,7 @@ def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     fact = I.fact_immigration(arrivals)
     star = M.build_star("upsert", events, records)
-    sp = star["songplays"]
+    sp = M.songplays_upsert_rows(events, M.song_catalog(star["songs"], star["artists"]))
     return check_foreign_keys(
         [
             ("fact_immigration", fact, "residence_country_code", "dim_from_country", I.dim_from_country(arrivals, mapping), "country_code"),

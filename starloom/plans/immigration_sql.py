@@ -239,11 +239,11 @@ FROM city_demographics
 ARRIVALS_BY_STATE_SQL = f"""
 WITH a AS (SELECT i94addr AS state_code, count(*) AS arrivals FROM ({CLEAN_ARRIVALS_SQL})
            WHERE i94addr IS NOT NULL GROUP BY i94addr),
-s AS ({DIM_US_STATE_SQL})
+s AS (SELECT * FROM ({DIM_US_STATE_SQL})
+      QUALIFY row_number() OVER (PARTITION BY state_code ORDER BY state NULLS FIRST) = 1)
 SELECT a.state_code, s.state, a.arrivals, s.median_age, s.total_population, s.average_household_size
 FROM a LEFT JOIN s ON a.state_code = s.state_code
-ORDER BY a.arrivals DESC, a.state_code ASC, s.state ASC NULLS LAST
-LIMIT 20
+ORDER BY a.arrivals DESC, a.state_code ASC
 """
 
 

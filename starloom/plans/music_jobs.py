@@ -9,6 +9,7 @@ as a DataFrame.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.keys import sequence_ids
-from starloom.functions.time import epoch_millis, epoch_whole_seconds
-from starloom.operators.aggregates import grouped_summary
+from starloom.functions.time import epoch_millis
+from starloom.operators.aggregates import first_per_key, grouped_summary
 from starloom.operators.loads import TableStore, conform
 from starloom.operators.quality import (
     check_constraints,
@@ -244,7 +245,7 @@ def star_join_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The upsert-profile fact joined to its four dimensions (left joins)."""
     events, records = _inputs(spark, tables_dir)
     star = M.build_star("upsert", events, records)
-    f = star["songplays"]
+    f = M.songplays_upsert_rows(events, M.song_catalog(star["songs"], star["artists"]))
     users = star["users"].select("user_id", "first_name", "last_name", F.col("level").alias("user_level"))
     songs = star["songs"].select("song_id", "title")
     artists = star["artists"].select("artist_id", F.col("name").alias("artist_name"))
@@ -282,7 +283,9 @@ def top_songs_of(events: DataFrame, records: DataFrame, year: int = 2021, k: int
     (song, artist) and facts per song_id, so the joins see one row per key
     instead of one per play, and counts multiply through the fan-out.
     """
-    p = M.plays(events).where(F.year(epoch_whole_seconds("ts")) == year)
+    # bounds on the stored milliseconds reach the table scan; the year of a computed time would not
+    first, end = (int(datetime(y, 1, 1, tzinfo=timezone.utc).timestamp()) * 1000 for y in (year, year + 1))
+    p = M.plays(events).where((F.col("ts") >= first) & (F.col("ts") < end))
     per_pair = p.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("n"))
     rec = records.select(F.col("title").alias("__t"), F.col("artist_name").alias("__a"), "song_id")
     matched = per_pair.join(rec, (per_pair["song"] == rec["__t"]) & (per_pair["artist"] == rec["__a"]), "left")
@@ -526,7 +529,7 @@ def write_partitioned_songplays(spark: SparkSession, tables_dir: str) -> DataFra
     fact = fact.checkpoint(eager=True)
     store.replace("songplays", fact, sort_within=["start_time"])
     march = fact.where((F.col("year") == 2021) & (F.col("month") == 3))
-    store.overwrite_partitions("songplays", march, sort_within=["start_time"])
+    store.overwrite_partition("songplays", {"year": 2021, "month": 3}, march, sort_within=["start_time"])
     return store.read("songplays").select(*[f.name for f in schema.fields])
 
 
@@ -552,14 +555,20 @@ REFRESH_STAGING_EVENTS = _refresh_staging_schema()
 
 
 def first_song_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Songs from only the first record of each song file (older behaviour).
+    """Load songs and artists from only the first record of each song file (older behaviour).
 
-    The record order of a file is its row order in the stored records.
+    Returns the stored songs with their stored artists.  The record order of a
+    file is its row order in the stored records.
     """
     prepare(spark)
     records = spark.read.parquet(f"{tables_dir.rstrip('/')}/{SONG_RECORDS}.parquet").select(
         "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__pos")
     )
-    first = records.groupBy("file_path").agg(F.min(F.struct("__file", "__pos", *M.SONG_REQUIRED)).alias("r"))
-    rows = first.select("r.*").drop("__file", "__pos")
-    return M.songs_upsert(rows)
+    first = first_per_key(records, ["file_path"], ["__file", "__pos"]).drop("__file", "__pos")
+    store = _store(spark, "first_song_per_file")
+    create_star(store, "upsert")
+    store.replace("songs", M.songs_upsert(first))
+    store.replace("artists", M.artists_upsert(first))
+    artists = store.read("artists").select("artist_id", F.col("name").alias("artist_name"), "location", "latitude", "longitude")
+    songs = store.read("songs").join(artists, "artist_id", "left")
+    return songs.select("song_id", "title", "artist_id", "year", "duration", "artist_name", "location", "latitude", "longitude")

@@ -14,9 +14,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Runtime settings every job relies on: UTC wall-clock times, adaptive query
+# Runtime settings every job relies on: casts that fail rather than lose values,
+# UTC wall-clock times, adaptive query
 # execution with skew-join splitting and partition coalescing.
 JOB_CONF = {
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -37,7 +37,7 @@ def _value(f: str, t: str) -> str:
 
 def _bad(f: str, t: str) -> str:
     if t == "VARCHAR":
-        return "false"
+        return f"(coalesce(json_type(json_extract(j, '$.{f}')), 'NULL') NOT IN ('VARCHAR', 'NULL'))"
     return f"({_raw(f)} IS NOT NULL AND {_raw(f)} <> '' AND ({_value(f, t)}) IS NULL)"
 
 

@@ -133,10 +133,10 @@ def test_sequence_ids_split_hot_copies(spark):
     hot = spark.range(0, 3000).select(F.lit(1).alias("a"), F.lit(1).alias("b"))
     cold = spark.range(0, 6000).select((F.col("id") % 50).alias("a"), (F.col("id") % 7).alias("b"))
     df = hot.unionByName(cold)
-    out = sequence_ids(df, "sid", ["a", "b"], start=5, buckets=13, hot_bucket_rows=500, chunk_rows=64)
+    out = sequence_ids(df, "sid", ["a", "b"], start=5, buckets=13, chunk_rows=64)
     rows = out.collect()
     assert sorted(r.sid for r in rows) == list(range(5, 5 + 9000))
-    again = sequence_ids(df.repartition(5), "sid", ["a", "b"], start=5, buckets=13, hot_bucket_rows=500, chunk_rows=64)
+    again = sequence_ids(df.repartition(5), "sid", ["a", "b"], start=5, buckets=13, chunk_rows=64)
     assert sorted((r.a, r.b, r.sid) for r in rows) == sorted((r.a, r.b, r.sid) for r in again.collect())
 
 

@@ -115,6 +115,14 @@ def test_append_sequence_ids(spark, sf0001):
     out = MJ.append_sequence_ids(spark, sf0001)
     ids = sorted(r.songplay_id for r in out.collect())
     assert ids == list(range(1, len(ids) + 1))
+    # the first append has the lower ids, and no play is lost or added
+    early = "page = 'NextSong' AND ts IS NOT NULL AND (file_path LIKE 'log_data/2020/%' OR file_path LIKE 'log_data/2021/0%')"
+    con = duck(sf0001)
+    n = _count(con, f"SELECT count(*) FROM listen_events WHERE {early}")
+    assert len(ids) == _count(con, "SELECT count(*) FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL")
+    plays = "SELECT epoch_ms(ts), userId, sessionId FROM listen_events WHERE " + early
+    got = [tuple(r) for r in out.where(out.songplay_id <= n).select("start_time", "user_id", "session_id").collect()]
+    assert sorted(got, key=repr) == sorted(con.execute(plays).fetchall(), key=repr)
 
 
 def test_monthly_arrivals_reload(spark, sf0001):
@@ -159,4 +167,5 @@ def test_quality_gate_job_passes(spark, sf0001):
     ],
 )
 def test_jobs_run(spark, sf0001, job):
-    assert job(spark, sf0001).count() >= 0
+    first = job(spark, sf0001)
+    assert first.columns and first.count() == job(spark, sf0001).count()

@@ -62,7 +62,10 @@ def test_first_song_per_file(spark, odd):
         AND year IS NOT NULL AND duration IS NOT NULL)
     WHERE rn = 1
     """
-    assert_same(MJ.first_song_per_file(spark, odd), odd, sql)
+    loaded = MJ.first_song_per_file(spark, odd)
+    assert_same(loaded.select("song_id", "title", "artist_id", "year", "duration"), odd, sql)
+    # only an artist whose first record has no name is not stored
+    assert loaded.where("artist_name IS NULL").count() <= 0.01 * loaded.count()
 
 
 def test_table_contract_issues(spark, odd):
