@@ -28,10 +28,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """One document of each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by their id and a hash of the whole row, so documents
+    without id, or with an id that others have too, are kept or dropped by their
+    text like all others.  Of rows that are equal in every column one stays.
+    """
     prepare_texts(spark)
-    found = simhash.near_duplicates(docs)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    own = docs.columns
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*own).alias("hash"))
+    keyed = docs.withColumn("_key", key)
+    found = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    firsts = found.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(*own)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

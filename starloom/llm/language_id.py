@@ -173,7 +173,7 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, seed:
 
     Document frequencies come from all rows.  The weights are fitted on about
     ``rows_per_language`` whole texts of each language, chosen by a seeded hash
-    of id and language; a fifth of those is kept apart for the temperature.
+    of the row; a fifth of those is kept apart for the temperature.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -183,9 +183,11 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, seed:
     documents, frequencies = document_frequencies(labelled)
     idf = np.log((1 + documents) / (1 + frequencies)) + 1
 
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "lang"), F.lit(1 << 30)) / (1 << 30)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "lang", "text"), F.lit(1 << 30)) / (1 << 30)
     bound = F.coalesce(*[F.when(F.col("lang") == k, rows_per_language / n) for k, n in counts.items()])
-    sample = labelled.withColumn("draw", draw).where(F.col("draw") < bound).orderBy("draw", "doc_id").toPandas()
+    sample = labelled.withColumn("draw", draw).where(F.col("draw") < bound)
+    # equal rows are drawn together, however many there are, so each counts once
+    sample = sample.distinct().orderBy("draw", "doc_id").toPandas()
     rows = sparse_rows(sample["text"].tolist(), idf)
     labels = sample["lang"].map({k: i for i, k in enumerate(languages)}).to_numpy()
     apart = np.arange(len(rows)) % 5 == 4
