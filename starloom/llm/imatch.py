@@ -75,12 +75,15 @@ def hashes(texts: DataFrame, keys: list[str], terms: DataFrame) -> DataFrame:
     entry = F.when(F.col("parts").isNotNull(), F.struct("term", "parts"))
     found = found.groupBy(*keys).agg(F.first("all").alias("all"), F.array_sort(F.collect_set(entry)).alias("found"))
     first = F.when(F.size("found") > 0, short_hash(F.col("found.term"))).otherwise(F.col("all"))
-    return found.select(*keys, F.array(first, *map(part_hash, range(PARTS))).alias("hashes"))
+    # most terms are in no part, so they are left out once and not once for each part
+    drawn = F.filter("found", lambda entry: entry["parts"] != 0).alias("drawn")
+    found = found.select(*keys, first.alias("first"), drawn)
+    return found.select(*keys, F.array("first", *map(part_hash, range(PARTS))).alias("hashes"))
 
 
 def part_hash(part: int) -> Column:
-    """Hash of those terms in the column ``found`` that belong to ``part``; EMPTY if there are none."""
-    return short_hash(F.filter("found", lambda entry: entry["parts"].bitwiseAND(F.lit(1 << part)) != 0))
+    """Hash of those entries in the column ``drawn`` that belong to ``part``; EMPTY if there are none."""
+    return short_hash(F.filter("drawn", lambda entry: entry["parts"].bitwiseAND(F.lit(1 << part)) != 0))
 
 
 def as_text(numbers: Column) -> Column:

@@ -132,18 +132,17 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     order = neighbours.next_ids(docs)
     texts = neighbours.with_edited(docs, order)
-    both = F.array(
-        F.struct(F.lit(False).alias("is_edited"), F.col("text")), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"))
-    )
-    digest = F.sha2(F.col("edited"), 256).alias("edited_sha256")
-    rows = texts.select("doc_id", "n_chars", digest, F.inline(both))
-    keys = ["doc_id", "n_chars", "edited_sha256", "is_edited"]
-    prints = imatch.hashes(rows, keys, imatch.lexicon(docs)).groupBy("doc_id", "n_chars", "edited_sha256").agg(
+    # one row for each text; the digest travels with the edited one only, as every row is repeated for its terms
+    own = F.struct(F.lit(False).alias("is_edited"), F.col("text"), F.lit(None).cast("binary").alias("digest"))
+    edited = F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"), F.unhex(F.sha2("edited", 256)).alias("digest"))
+    rows = texts.select("doc_id", F.inline(F.array(own, edited)))
+    prints = imatch.hashes(rows, ["doc_id", "is_edited", "digest"], imatch.lexicon(docs)).groupBy("doc_id").agg(
         F.max(F.when(~F.col("is_edited"), F.col("hashes"))).alias("own"),
         F.max(F.when(F.col("is_edited"), F.col("hashes"))).alias("edited"),
+        F.lower(F.hex(F.max("digest"))).alias("edited_sha256"),
     ).checkpoint()
     following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
-    found = prints.join(order.select("doc_id", "next_id"), "doc_id").join(following, "next_id")
+    found = prints.join(order, "doc_id").join(following, "next_id")
     return found.select(
         "doc_id",
         F.col("n_chars").cast("long").alias("n_chars"),
