@@ -8,7 +8,8 @@ distributed aggregation and bring only one row of counts to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,28 +131,31 @@ def clean_arrivals(arrivals: DataFrame) -> DataFrame:
 
 @dataclass
 class CleanResult:
-    """A cleaned table and the audit rows of its steps."""
+    """A cleaned table (lazy), and what its audit needs."""
 
     df: DataFrame
-    steps: list[tuple[str, int, int, str]] = field(default_factory=list)
+    rows: int
+    dropped: list[str]
+    non_empty: DataFrame
+
+    @cached_property
+    def steps(self) -> list[tuple[str, int, int, str]]:
+        """Rows before and after every step, and the columns dropped; counted when first asked for."""
+        counts, distinct = self.non_empty.count(), self.df.count()
+        return [
+            ("drop_sparse_columns", self.rows, self.rows, ", ".join(self.dropped)),
+            ("drop_empty_rows", self.rows, counts, ""),
+            ("drop_duplicate_rows", counts, distinct, ""),
+        ]
 
 
 def clean_table(df: DataFrame, threshold: int = SPARSE_THRESHOLD_PERCENT) -> CleanResult:
     """Drop sparse columns, then all-missing rows, then whole-row duplicates.
 
-    Returns the cleaned DataFrame (lazy) and the row counts of every step,
-    measured in two aggregations over the input.
+    Missing values are counted in one aggregation, which decides the columns.
     """
     rows, missing = missing_counts(df)
     dropped = sparse_columns(rows, missing, threshold)
     kept = df.drop(*dropped)
     non_empty = kept.where(~all_missing(kept))
-    deduped = non_empty.dropDuplicates()
-    counts = non_empty.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    distinct = deduped.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    steps = [
-        ("drop_sparse_columns", rows, rows, ", ".join(dropped)),
-        ("drop_empty_rows", rows, counts, ""),
-        ("drop_duplicate_rows", counts, distinct, ""),
-    ]
-    return CleanResult(deduped, steps)
+    return CleanResult(non_empty.dropDuplicates(), rows, dropped, non_empty)
