@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -356,6 +356,32 @@ def listener_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listener's upgrades and downgrades of level, numbered in play order.
+
+    Plays are compared within each (listener, month), and a month's first play
+    with the last level of the listener's month before, so a very active
+    listener's history is spread over tasks.  Only changes are numbered per
+    listener.  Plays with a level other than 'free' and 'paid' are skipped.
+    """
+    events, _ = _inputs(spark, tables_dir)
+    order = ["ts", "sessionId", "itemInSession", "level"]
+    p = M.plays(events, ["ts", "userId"]).where(F.col("level").isin("free", "paid"))
+    p = p.select("userId", F.date_trunc("month", epoch_millis("ts")).alias("month"), *order)
+    months = p.groupBy("userId", "month").agg(F.max(F.struct(*order))["level"].alias("last"))
+    months = months.withColumn("before", F.lag("last").over(Window.partitionBy("userId").orderBy("month"))).drop("last")
+    previous = F.lag("level").over(Window.partitionBy("userId", "month").orderBy(*order))
+    compared = p.withColumn("previous", previous).join(months, ["userId", "month"])
+    changed = compared.where(F.col("level") != F.coalesce("previous", "before"))
+    return changed.select(
+        F.col("userId").alias("user_id"),
+        F.row_number().over(Window.partitionBy("userId").orderBy(*order)).alias("change_no"),
+        epoch_millis("ts").alias("start_time"),
+        F.col("sessionId").alias("session_id"),
+        F.when(F.col("level") == "paid", "upgrade").otherwise("downgrade").alias("change"),
+    )
+
+
 def refresh_play_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hash play ids held by more than one refresh-profile fact row."""
     events, records = _inputs(spark, tables_dir)

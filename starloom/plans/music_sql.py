@@ -406,3 +406,16 @@ SELECT userId AS user_id, sessionId AS session_id, min(epoch_ms(ts)) AS first_pl
 FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL
 GROUP BY userId, sessionId
 """
+
+LEVEL_CHANGES_SQL = """
+WITH compared AS (
+    SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, sessionId NULLS FIRST, itemInSession NULLS FIRST, level) AS previous
+    FROM listen_events
+    WHERE page = 'NextSong' AND ts IS NOT NULL AND userId IS NOT NULL AND level IN ('free', 'paid')
+)
+SELECT userId AS user_id,
+       CAST(row_number() OVER (PARTITION BY userId ORDER BY ts, sessionId NULLS FIRST, itemInSession NULLS FIRST, level) AS INTEGER) AS change_no,
+       epoch_ms(ts) AS start_time, sessionId AS session_id,
+       CASE level WHEN 'paid' THEN 'upgrade' ELSE 'downgrade' END AS change
+FROM compared WHERE level <> previous
+"""
