@@ -92,7 +92,7 @@ def as_text(numbers: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of equal hashes among those that either document has, from 0 to 1."""
+    """Share of equal hashes among those that either document has, from 0 to 1; documents without any are alike."""
     pairs = F.zip_with(one, other, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     either = F.filter(pairs, lambda p: (p["a"] != EMPTY) | (p["b"] != EMPTY))
     size = PARTS // len(PART_CHANCES)
@@ -100,4 +100,5 @@ def likeness(one: Column, other: Column) -> Column:
     for group in range(len(PART_CHANCES)):
         telling = F.filter(F.slice(pairs, 2 + group * size, size), lambda p: (p["a"] != EMPTY) | (p["b"] != EMPTY))
         chosen = F.when(F.size(telling) >= TELLING_PARTS, telling).otherwise(chosen)
-    return F.aggregate(chosen, F.lit(0.0), lambda n, p: n + (p["a"] == p["b"]).cast("int")) / F.size(chosen)
+    equal = F.aggregate(chosen, F.lit(0.0), lambda n, p: n + (p["a"] == p["b"]).cast("int"))
+    return F.when(F.size(chosen) == 0, 1.0).otherwise(equal / F.size(chosen))
