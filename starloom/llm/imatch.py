@@ -26,8 +26,11 @@ PARTS = 63
 TELLING_PARTS = 8
 # What separates terms: everything in ASCII that is neither letter nor digit.
 BETWEEN_TERMS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Hash of no terms at all.
+# Short hash of no terms at all.
 EMPTY = 43
+# The hash over the whole lexicon has 64 bits, held as so many numbers of 16, since for texts
+# without terms in any part it is all that tells them apart.
+WHOLE = 4
 
 
 def distinct_terms(text: Column) -> Column:
@@ -59,26 +62,31 @@ def short_hash(terms: Column) -> Column:
     return (F.pmod(F.xxhash64(terms), F.lit(65535)) + 1).cast("int")
 
 
+def whole_hash(number: Column) -> list[Column]:
+    """The 64 bits of ``number`` as WHOLE numbers from 0 to 65535, highest first."""
+    return [F.shiftright(number, 16 * at).bitwiseAND(F.lit(0xFFFF)).cast("int") for at in reversed(range(WHOLE))]
+
+
 def hashes(texts: DataFrame, keys: list[str], terms: DataFrame) -> DataFrame:
-    """Add ``hashes`` to the distinct ``keys`` of ``texts`` (keys, text): PARTS + 1 numbers.
+    """Add ``hashes`` to the distinct ``keys`` of ``texts`` (keys, text): WHOLE + PARTS numbers.
 
-    The first is that of all the document's lexicon terms, or of all its terms
-    if the lexicon has none of them.  Then comes one for each part, EMPTY if the
-    document has no term in it.  Equal texts have equal hashes; null and empty
+    The first WHOLE are the hash of all the document's lexicon terms, or of all
+    its terms if the lexicon has none of them.  Then comes one for each part,
+    EMPTY if the document has no term in it.  Equal texts have equal hashes; null and empty
     texts have the same.
     """
     rows = texts.select(*keys, distinct_terms(F.col("text")).alias("terms"))
-    rows = rows.withColumn("all", short_hash(F.array_sort("terms")))
+    rows = rows.withColumn("all", F.xxhash64(F.array_sort("terms")))
     rows = rows.select(*keys, "all", F.posexplode_outer("terms").alias("at", "term"))
     # bounded by the share of documents that each of its terms is in
     found = rows.join(F.broadcast(terms), "term", "left").where("parts IS NOT NULL OR at IS NULL OR at = 0")
     entry = F.when(F.col("parts").isNotNull(), F.struct("term", "parts"))
     found = found.groupBy(*keys).agg(F.first("all").alias("all"), F.array_sort(F.collect_set(entry)).alias("found"))
-    first = F.when(F.size("found") > 0, short_hash(F.col("found.term"))).otherwise(F.col("all"))
+    first = F.when(F.size("found") > 0, F.xxhash64(F.col("found.term"))).otherwise(F.col("all"))
     # most terms are in no part, so they are left out once and not once for each part
     drawn = F.filter("found", lambda entry: entry["parts"] != 0).alias("drawn")
     found = found.select(*keys, first.alias("first"), drawn)
-    return found.select(*keys, F.array("first", *map(part_hash, range(PARTS))).alias("hashes"))
+    return found.select(*keys, F.array(*whole_hash(F.col("first")), *map(part_hash, range(PARTS))).alias("hashes"))
 
 
 def part_hash(part: int) -> Column:
@@ -87,18 +95,19 @@ def part_hash(part: int) -> Column:
 
 
 def as_text(numbers: Column) -> Column:
-    """Fingerprint as text: four hexadecimal digits for each hash."""
+    """Fingerprint as text: four hexadecimal digits for each number."""
     return F.lower(F.array_join(F.transform(numbers, lambda h: F.lpad(F.hex(h), 4, "0")), ""))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of equal hashes among those that either document has, from 0 to 1; documents without any are alike."""
+    """Share of equal hashes among those that either document has, from 0 to 1; documents without terms are alike."""
     pairs = F.zip_with(one, other, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    either = F.filter(pairs, lambda p: (p["a"] != EMPTY) | (p["b"] != EMPTY))
+    either = lambda start, length: F.filter(F.slice(pairs, start, length), lambda p: (p["a"] != EMPTY) | (p["b"] != EMPTY))
+    same = (F.slice(one, 1, WHOLE) == F.slice(other, 1, WHOLE)).cast("int")
+    # the hash over the whole lexicon counts as one, and every document has it
+    chosen = F.concat(F.array(F.struct(same.alias("a"), F.lit(1).alias("b"))), either(WHOLE + 1, PARTS))
     size = PARTS // len(PART_CHANCES)
-    chosen = either
     for group in range(len(PART_CHANCES)):
-        telling = F.filter(F.slice(pairs, 2 + group * size, size), lambda p: (p["a"] != EMPTY) | (p["b"] != EMPTY))
+        telling = either(WHOLE + 1 + group * size, size)
         chosen = F.when(F.size(telling) >= TELLING_PARTS, telling).otherwise(chosen)
-    equal = F.aggregate(chosen, F.lit(0.0), lambda n, p: n + (p["a"] == p["b"]).cast("int"))
-    return F.when(F.size(chosen) == 0, 1.0).otherwise(equal / F.size(chosen))
+    return F.aggregate(chosen, F.lit(0.0), lambda n, p: n + (p["a"] == p["b"]).cast("int")) / F.size(chosen)
