@@ -127,31 +127,34 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The edited text ends in the beginning of the next document.  ``near_edited``
     compares a document with its edited text, ``near_next`` with that next document.
+    Equal rows count as one there, and each of them is returned.
     """
     prepare_texts(spark)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    order = neighbours.next_ids(docs)
+    order = neighbours.next_rows(docs)
     texts = neighbours.with_edited(docs, order)
     # one row for each text; the digest travels with the edited one only, as every row is repeated for its terms
     own = F.struct(F.lit(False).alias("is_edited"), F.col("text"), F.lit(None).cast("binary").alias("digest"))
     edited = F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"), F.unhex(F.sha2("edited", 256)).alias("digest"))
-    rows = texts.select("doc_id", F.inline(F.array(own, edited)))
-    prints = imatch.hashes(rows, ["doc_id", "is_edited", "digest"], imatch.lexicon(docs)).groupBy("doc_id").agg(
+    rows = texts.select("number", F.inline(F.array(own, edited)))
+    prints = imatch.hashes(rows, ["number", "is_edited", "digest"], imatch.lexicon(docs)).groupBy("number").agg(
         F.max(F.when(~F.col("is_edited"), F.col("hashes"))).alias("own"),
         F.max(F.when(F.col("is_edited"), F.col("hashes"))).alias("edited"),
         F.lower(F.hex(F.max("digest"))).alias("edited_sha256"),
     ).checkpoint()
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
-    found = prints.join(order, "doc_id").join(following, "next_id")
-    return found.select(
-        "doc_id",
+    following = prints.select(F.col("number").alias("next_number"), F.col("own").alias("next"))
+    found = prints.join(order, "number").join(following, "next_number")
+    found = found.select(
+        F.col("key.doc_id").alias("doc_id"),
         F.col("n_chars").cast("long").alias("n_chars"),
         "edited_sha256",
         imatch.as_text(F.col("own")).alias("fingerprint"),
         imatch.as_text(F.col("edited")).alias("edited_fingerprint"),
         imatch.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         imatch.likeness(F.col("own"), F.col("next")).alias("near_next"),
+        F.sequence(F.lit(1), F.col("copies")).alias("copies"),
     )
+    return found.withColumn("copies", F.explode("copies")).drop("copies")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
