@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import bpe, language_id, mixing, simhash
 from starloom.llm.batches import prepare_texts
-from starloom.llm.jobs import bpe_digests
+from starloom.llm.jobs import bpe_tokens
 from starloom.session import new_workspace
 
 # A text whose likeliest language is less likely than this is no text in any known language.
@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document with the digests that prove the round trip."""
     prepare_texts(spark)
-    return bpe_digests(docs, bpe.default_tokenizer("byte_bpe_50k.json"))
+    return bpe_tokens(docs, bpe.default_tokenizer("byte_bpe_50k.json"))
 
 
 STAGES = [

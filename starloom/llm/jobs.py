@@ -167,11 +167,11 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text they decode to, as digests."""
     prepare_texts(spark)
-    return bpe_digests(read_table(spark, tables_dir, "documents"), bpe.default_tokenizer("byte_bpe_50k.json"))
+    return bpe_tokens(read_table(spark, tables_dir, "documents"), bpe.default_tokenizer("byte_bpe_50k.json")).drop("ids")
 
 
-def bpe_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Number and digest of the ids of each of ``docs`` (doc_id, text), and digest of the decoded text."""
+def bpe_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The ids of each of ``docs`` (doc_id, text), their number and digest, and digest of the decoded text."""
     encoded = docs.select("doc_id", bpe.encode(F.coalesce("text", F.lit("")), tokenizer).alias("ids"))
     decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), tokenizer))
     return decoded.select(
@@ -179,4 +179,5 @@ def bpe_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )

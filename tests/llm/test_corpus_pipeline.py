@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from starloom.llm import bpe
 
 COLUMNS = "doc_id long, text string, source string, lang string, size string, component_id string"
 
@@ -42,3 +44,12 @@ def test_one_document_of_each_group_stays(spark, docs):
     ids = sorted(-1 if r.doc_id is None else r.doc_id for r in found)
     assert ids == sorted([-1, *range(200), 2, 300, 302])
     assert len({r.text for r in found}) == len(found)
+
+
+def test_encoded_corpus_holds_the_ids_of_every_text(spark, docs):
+    library = Tokenizer.from_file(bpe.default_tokenizer("byte_bpe_50k.json"))
+    few = docs.where("doc_id < 5")
+    texts = sorted(library.encode(r.text, add_special_tokens=False).ids for r in few.collect())
+    found = corpus_pipeline.encode(spark, few, "").collect()
+    assert sorted(r.ids for r in found) == texts
+    assert all(r.n_tokens == len(r.ids) for r in found)
