@@ -136,14 +136,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     # one row for each text; the digest travels with the edited one only, as every row is repeated for its terms
     own = F.struct(F.lit(False).alias("is_edited"), F.col("text"), F.lit(None).cast("binary").alias("digest"))
     edited = F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"), F.unhex(F.sha2("edited", 256)).alias("digest"))
-    rows = texts.select("number", F.inline(F.array(own, edited)))
-    prints = imatch.hashes(rows, ["number", "is_edited", "digest"], imatch.lexicon(docs)).groupBy("number").agg(
+    rows = texts.select("key", F.inline(F.array(own, edited)))
+    prints = imatch.hashes(rows, ["key", "is_edited", "digest"], imatch.lexicon(docs)).groupBy("key").agg(
         F.max(F.when(~F.col("is_edited"), F.col("hashes"))).alias("own"),
         F.max(F.when(F.col("is_edited"), F.col("hashes"))).alias("edited"),
         F.lower(F.hex(F.max("digest"))).alias("edited_sha256"),
     ).checkpoint()
-    following = prints.select(F.col("number").alias("next_number"), F.col("own").alias("next"))
-    found = prints.join(order, "number").join(following, "next_number")
+    following = prints.select(F.col("key").alias("next_key"), F.col("own").alias("next"))
+    found = prints.join(order, "key").join(following, "next_key")
     found = found.select(
         F.col("key.doc_id").alias("doc_id"),
         F.col("n_chars").cast("long").alias("n_chars"),

@@ -14,39 +14,37 @@ def row_key() -> Column:
 
 
 def next_rows(docs: DataFrame) -> DataFrame:
-    """(key, number, next_key, next_number, n_chars, copies) for the different rows of ``docs`` (doc_id, text).
+    """(key, next_key, n_chars, copies) for the different rows of ``docs`` (doc_id, text).
 
     The next row is that with the next smaller doc_id, and after the smallest
     comes the largest.  Rows without id are the smallest, and rows that share an
-    id are in order of a hash of their text.  ``number`` is unique, and
-    ``copies`` counts equal rows.  The rows are sorted in ranges, and one row for
-    each range carries the order over its end.
+    id are in order of a hash of their text.  ``copies`` counts equal rows.  The
+    rows are sorted in ranges, and one row for each range carries the order over
+    its end.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(row_key().alias("key"), F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))
     rows = rows.groupBy("key").agg(F.max("n_chars").alias("n_chars"), F.count("*").alias("copies"))
-    rows = rows.repartitionByRange("key").withColumns({"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
-    rows = rows.withColumn("row", F.struct("key", "number")).drop("key", "number").checkpoint()
-    ends = rows.groupBy("part").agg(F.max("row").alias("last"))
+    rows = rows.repartitionByRange("key").withColumn("part", F.spark_partition_id()).checkpoint()
+    ends = rows.groupBy("part").agg(F.max("key").alias("last"))
     largest = F.max("last").over(Window.partitionBy())
     ends = ends.select("part", F.coalesce(F.lag("last").over(Window.orderBy("part")), largest).alias("before"))
-    within = Window.partitionBy("part").orderBy("row")
-    rows = rows.withColumn("next", F.lag("row").over(within)).join(ends, "part").withColumn("next", F.coalesce("next", "before"))
-    following = (F.col("next.key").alias("next_key"), F.col("next.number").alias("next_number"))
-    return rows.select("row.key", "row.number", *following, "n_chars", "copies")
+    within = Window.partitionBy("part").orderBy("key")
+    rows = rows.withColumn("next_key", F.lag("key").over(within)).join(ends, "part")
+    return rows.select("key", F.coalesce("next_key", "before").alias("next_key"), "n_chars", "copies")
 
 
 def with_edited(docs: DataFrame, order: DataFrame) -> DataFrame:
-    """(number, text, edited) for every row: the last third of ``edited`` is the beginning of the next document.
+    """(key, text, edited) for every row: the last third of ``edited`` is the beginning of the next document.
 
     ``order`` comes from :func:`next_rows`.  Only the beginnings that are needed
     travel from one document to another.
     """
     cut = F.floor(F.col("n_chars") / 3).cast("int")
-    wanted = order.select(F.col("next_key").alias("key"), F.col("key").alias("for_key"), "number", cut.alias("cut"))
+    wanted = order.select(F.col("next_key").alias("key"), F.col("key").alias("for_key"), cut.alias("cut"))
     texts = docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    given = texts.join(wanted, "key").select(F.col("for_key").alias("key"), "number", "cut", F.expr("left(text, cut)").alias("new_end"))
+    given = texts.join(wanted, "key").select(F.col("for_key").alias("key"), "cut", F.expr("left(text, cut)").alias("new_end"))
     # equal rows give the same beginning, which is needed once
     rows = texts.join(given.dropDuplicates(["key"]), "key")
     edited = F.concat(F.expr("left(text, length(text) - cut)"), "new_end")
-    return rows.select("number", "text", edited.alias("edited"))
+    return rows.select("key", "text", edited.alias("edited"))
