@@ -40,7 +40,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Pages are written as web archives and read back.  Of pages with equal
     payloads the one with the smallest id holds the payload, and the others
-    refer to it, unless the payload is too small to save anything.
+    refer to it, unless the payload is too small to save anything.  Pages that
+    share an id are each archived with their own payload.  A page without id
+    refers to an equal page that has one, and holds its payload if there is none.
     """
     prepare_texts(spark)
     warc.register(spark)
@@ -49,11 +51,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = pages.withColumns({"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)})
     large = pages.where(F.col("payload_bytes") >= SMALLEST_REVISIT).select("page_id", "payload_digest")
     firsts = large.groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = large.join(firsts, "payload_digest").where("page_id > first").select("page_id", "first").distinct()
+    later = F.col("page_id").isNull() | (F.col("page_id") > F.col("first"))
+    revisits = large.join(firsts.where("first IS NOT NULL"), "payload_digest").where(later).distinct()
+    revisits = revisits.select(F.col("page_id").alias("of_page"), F.col("payload_digest").alias("of_digest"), "first")
+    same_page = F.col("page_id").eqNullSafe(F.col("of_page")) & (F.col("payload_digest") == F.col("of_digest"))
 
     address = lambda page: F.concat(F.lit("urn:page:"), F.col(page).cast("string"))
     again = F.col("first").isNotNull()
-    records = pages.join(revisits, "page_id", "left").select(
+    records = pages.join(revisits, same_page, "left").select(
         F.coalesce(address("page_id"), F.lit("urn:page:")).alias("record_id"),
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"),
@@ -108,10 +113,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard and slot after shuffling the corpus into 16 shards of equal row counts."""
     prepare_texts(spark)
-    path = new_workspace(spark, "shards")
-    sharding.write_shards(read_table(spark, tables_dir, "documents"), path)
+    shards = sharding.write_shards(read_table(spark, tables_dir, "documents"), new_workspace(spark, "shards"))
     text = F.col("text").cast("binary")
-    return spark.read.parquet(path).select(
+    return shards.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"),

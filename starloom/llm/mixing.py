@@ -16,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import bounded_broadcast
+from starloom.session import ensure_checkpoint_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Expected copies are summed as whole multiples of this fraction, so every run gets the same sums.
 UNIT = 1 << 26
@@ -70,12 +73,14 @@ def with_copies(
     """
     docs = docs.drop("source_size", "target", "copies")
     own = docs.columns
+    ensure_checkpoint_dir(docs.sparkSession)
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, share, most)
-    # a key that is never null lets the joins and sums below share one shuffle
+    # a key that is never null, to join by
     key = F.when(F.col("source").isNull(), "").otherwise(F.concat(F.lit("="), "source"))
-    targets = targets.select(key.alias("_source"), "source_size", "target")
-    rows = docs.withColumn("_source", key).join(targets, "_source")
+    targets = source_targets(sizes, weights, share, most)
+    targets = targets.select(key.alias("_source"), "source_size", "target").checkpoint()
+    # one short row for each source: where they are few, no document is dealt by its source
+    rows = docs.withColumn("_source", key).join(bounded_broadcast(targets), "_source")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = rows.withColumn("_units", F.round(expected * UNIT).cast("long"))
 
@@ -84,10 +89,16 @@ def with_copies(
     rows = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *own))
     rows = rows.withColumn("_group", F.pmod("_hash", F.lit(GROUPS)))
     place = ["_source", "_class", "_group"]
-    before = Window.partitionBy("_source").orderBy("_class", "_group").rowsBetween(Window.unboundedPreceding, -1)
     groups = rows.groupBy(*place).agg(F.sum("_units").alias("_sum"))
+    # summed up along the classes of a source first, then along the groups of a class
+    classes = groups.groupBy("_source", "_class").agg(F.sum("_sum").alias("_class_sum"))
+    earlier = Window.partitionBy("_source").orderBy("_class").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "_source"), F.lit(UNIT))
-    groups = groups.select(*place, (F.coalesce(F.sum("_sum").over(before), F.lit(0)) + offset).alias("_start"))
+    start = F.coalesce(F.sum("_class_sum").over(earlier), F.lit(0)) + offset
+    classes = classes.select("_source", "_class", start.alias("_class_start"))
+    before = Window.partitionBy("_source", "_class").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn("_before", F.coalesce(F.sum("_sum").over(before), F.lit(0))).join(classes, ["_source", "_class"])
+    groups = groups.select(*place, (F.col("_class_start") + F.col("_before")).alias("_start"))
     within = Window.partitionBy(*place).orderBy("size", "doc_id", "_hash").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_end", F.sum("_units").over(within)).join(groups, place)
     end = F.col("_start") + F.col("_end")

@@ -21,14 +21,14 @@ ROW_BYTES = 64
 
 def write_shards(
     docs: DataFrame, path: str, shards: int = 16, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
-) -> None:
-    """Write ``docs`` (text and any other columns) below ``path``, one folder for each shard.
+) -> DataFrame:
+    """Write ``docs`` (text and any other columns) below ``path``, one folder for each shard, and return them read back.
 
     Every row gets its ``shard`` and its ``slot``, its place in the shard from
     0 without gaps; input columns of these names are replaced.  Null and empty
     texts are dealt like all others, and copies of a text spread over all
     shards, as the hash takes the whole row.  With fewer rows than shards some
-    shards have no folder.  The shuffled rows go straight to the files, so a
+    shards have no folder; without rows there is none, and the result is empty.  The shuffled rows go straight to the files, so a
     task that is run again replaces its own rows and no others.
     """
     docs = docs.drop("shard", "slot")
@@ -52,3 +52,4 @@ def write_shards(
     first = F.expr(f"(shard * {rows}L + {shards - 1}) DIV {shards}")
     dealt = dealt.select("row.*", "shard", (F.col("place") - first).alias("slot"))
     dealt.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(dealt.schema).parquet(path)
