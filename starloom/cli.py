@@ -15,9 +15,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import immigration_jobs, log_jobs, music_jobs
+from starloom.plans import immigration_jobs, listeners, log_jobs, music_jobs, visitors
+from starloom.streaming import dashboard
 
-JOB_MODULES = (music_jobs, immigration_jobs, log_jobs)
+JOB_MODULES = (music_jobs, listeners, immigration_jobs, visitors, log_jobs, dashboard)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

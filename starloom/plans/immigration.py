@@ -9,6 +9,8 @@ ids are distinct bigints produced without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,11 +126,11 @@ def _rounded_tenths_mean(total: Column, n: Column) -> Column:
     return F.when(n > 0, F.signum(total) * q / 10.0).cast("double")
 
 
-def reduce_arrivals(fact: DataFrame) -> DataFrame:
-    """Fact rows reduced to one row per (residence code, arrival day) with
-    their row count and non-NULL id count; a partial aggregation, so even a
+def reduce_arrivals(fact: DataFrame, *by: str) -> DataFrame:
+    """Fact rows reduced to one row per (residence code, arrival day and ``by``)
+    with their row count and non-NULL id count; a partial aggregation, so even a
     country holding a large share of arrivals is combined map-side."""
-    return fact.groupBy("residence_country_code", "arrdate").agg(
+    return fact.groupBy("residence_country_code", "arrdate", *by).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("file_id").alias("n_ids")
     )
 
@@ -170,8 +172,23 @@ def arrivals_vs_gini_reduced(
     preaggregate: bool = False,
     k: int = 15,
 ) -> DataFrame:
-    """The arrivals/Gini comparison over a fact already reduced by
-    ``reduce_arrivals``.
+    """The first ``k`` rows of ``arrivals_with_gini`` by arrivals."""
+    out = arrivals_with_gini(reduced, countries, dates, gini_fact, preaggregate)
+    return out.orderBy(
+        F.col("application_time").desc(), F.col("year").asc_nulls_last(), F.col("country_name").asc_nulls_last()
+    ).limit(k)
+
+
+def arrivals_with_gini(
+    reduced: DataFrame,
+    countries: DataFrame,
+    dates: DataFrame,
+    gini_fact: DataFrame,
+    preaggregate: bool = False,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Arrivals and mean Gini index per (year, country and ``by``), over a fact
+    already reduced by ``reduce_arrivals`` with the same ``by``.
 
     Joins touch only the reduced rows (bounded by country codes times
     days), and each Gini value is weighted by the arrivals it would have
@@ -204,20 +221,18 @@ def arrivals_vs_gini_reduced(
     # Rows of one (year, country_name) group all join the same Gini rows, so
     # with preaggregation the mean of joined means is
     # sum(n_rows * g_sum) / sum(n_rows * g_n) as well.
-    agg = j.groupBy("year", "country_name").agg(
+    agg = j.groupBy("year", "country_name", *by).agg(
         F.sum("n_ids").alias("application_time"),
         F.sum(F.col("n_rows") * F.col("g_sum")).alias("num"),
         F.sum(F.col("n_rows") * F.col("g_n")).alias("den"),
     )
-    out = agg.select(
+    return agg.select(
         F.col("year").cast("int").alias("year"),
         "country_name",
+        *by,
         F.col("application_time").cast("bigint").alias("application_time"),
         _rounded_tenths_mean(F.col("num"), F.col("den")).alias("gini_index"),
     )
-    return out.orderBy(
-        F.col("application_time").desc(), F.col("year").asc_nulls_last(), F.col("country_name").asc_nulls_last()
-    ).limit(k)
 
 
 def gini_ranking(gini: DataFrame, year: int = 2016, k: int = 15) -> DataFrame:
