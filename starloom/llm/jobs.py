@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, html_text, imatch, language_id, mixing, neighbours, sharding, simhash, token_files, warc
+from starloom.llm import bpe, html_text, imatch, language_id, mixing, neighbours, repeats, sharding, simhash, token_files, warc
 from starloom.llm.batches import prepare_texts
 from starloom.llm.vantage_tree import nearest
 from starloom.session import new_workspace
@@ -168,6 +168,20 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 100 bytes or more of what comes before, and a digest of the rest."""
+    prepare_texts(spark)
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return found.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text they decode to, as digests."""
     prepare_texts(spark)
