@@ -225,8 +225,10 @@ def repeated_spans(docs: DataFrame, many_contexts: int = MANY_CONTEXTS) -> DataF
     anchors = "doc_id long, tie long, start int, strings int, anchor long, context long"
     docs.mapInArrow(_anchors_of_documents, anchors).write.parquet(f"{path}/anchors")
     found = spark.read.parquet(f"{path}/anchors")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("context") < F.max("context")).alias("varies")).where("n > 1")
-    found.join(repeated.drop("n"), "anchor").write.parquet(f"{path}/repeated")
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("context") < F.max("context")).alias("varies"))
+    # written first, so that Spark can split the join where an anchor is very common
+    repeated = repeated.where("n > 1").drop("n").checkpoint()
+    found.join(repeated, "anchor").write.parquet(f"{path}/repeated")
 
     found = spark.read.parquet(f"{path}/repeated")
     place = F.struct("doc_id", "tie", "start")
@@ -256,7 +258,7 @@ def _repeated_strings(contexts: DataFrame) -> DataFrame:
     strings = contexts.select("doc_id", "tie", "start", "text", at)
     strings = strings.select("doc_id", "tie", (F.col("start") + F.col("at")).alias("start"), F.substring("text", F.col("at") + 1, F.lit(LEAST)).alias("string"))
     place = F.struct("doc_id", "tie", "start")
-    firsts = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     later = strings.join(firsts, "string").where(place > F.col("first"))
     return later.select("doc_id", "tie", "start", (F.col("start") + LEAST).alias("end"))
 
