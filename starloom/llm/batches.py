@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import SparkSession
 
 from starloom.session import prepare
@@ -18,3 +20,12 @@ def prepare_texts(spark: SparkSession) -> SparkSession:
     for key, value in BATCH_CONF.items():
         spark.conf.set(key, value)
     return prepare(spark)
+
+
+def keep_long_lived() -> None:
+    """Let Python's garbage collector look for unused objects rarely.
+
+    Tokenizers remember very many small objects for as long as a worker lives, and
+    to look at all of them again and again takes a good part of its time.
+    """
+    gc.set_threshold(1_000_000)

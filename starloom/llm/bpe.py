@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -27,6 +28,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import keep_long_lived
+
 # The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A text may be cut before a space that a visible character follows: no piece spans that point.
@@ -104,7 +107,7 @@ class ByteBpe:
         }
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.pieces = Known(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
+        self.pieces = Known(lambda piece: array("I", self.encode_piece(piece.encode())).tobytes())
         self.words = Known(lambda word: self.encode_word(" " + word))
 
     def fits(self, left: int, right: int) -> bool:
@@ -194,6 +197,7 @@ class ByteBpe:
 @lru_cache(maxsize=2)
 def load(path: str) -> ByteBpe:
     """The vocabulary at ``path``, kept by each Python worker."""
+    keep_long_lived()
     return ByteBpe(path)
 
 

@@ -13,9 +13,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import normalize
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starloom.llm.batches import keep_long_lived
 from starloom.llm.storage import open_folder
 
 SEQUENCE_LENGTH = 2048
@@ -50,26 +52,41 @@ class WordTokenizer:
         spec = json.loads(self.tokenizer.to_str())
         if [n["type"] for n in spec["normalizer"]["normalizers"]] != ["NFC", "Replace", "Lowercase"]:
             raise ValueError(f"{path} does not lower-case its text and drop white space")
-        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.whole = re.compile("|".join(["[\x1c-\x1fΣİ]", *(re.escape(t["content"]) for t in spec["added_tokens"])]))
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pattern = regex.compile(pattern)
+        # Python's own expressions know no \p{}, but are faster where all letters and numbers can be listed
+        latin = [chr(c) for c in range(256)]
+        letters, numbers = ("".join(c for c in latin if category(c)[0] == kind) for kind in "LN")
+        self.latin = re.compile(pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers))
+        self.whole = ["\x1c", "\x1d", "\x1e", "\x1f", "Σ", "İ", *(t["content"] for t in spec["added_tokens"])]
         self.known: dict[str, bytes] = {}
 
+    def pieces(self, text: str) -> list[str]:
+        """The pieces that the tokenizer would cut ``text`` into."""
+        if any(map(text.__contains__, self.whole)):
+            return [text]
+        text = normalize("NFC", text).lower()
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.pattern.findall(text)
+        return self.latin.findall(text)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every whole text, without special tokens at its ends."""
-        pieces = [
-            [text] if self.whole.search(text) else self.pattern.findall(normalize("NFC", text).lower()) for text in texts
-        ]
+        pieces = [self.pieces(text) for text in texts]
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
         new = list(set().union(*pieces) - self.known.keys())
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
+            self.known[piece] = array(self.dtype.char, found.ids).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, some)), self.dtype) for some in pieces]
 
 
 @lru_cache(maxsize=2)
 def load(path: str) -> WordTokenizer:
     """The tokenizer at ``path``, kept by each Python worker."""
+    keep_long_lived()
     return WordTokenizer(path)
 
 

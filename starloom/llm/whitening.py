@@ -9,8 +9,10 @@ vectors.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, Row
@@ -79,16 +81,24 @@ def _in_blocks(vectors: DataFrame, others: list[str], mean: list[float], blocks:
     return filled.withColumn("block", F.element_at(F.create_map(*[F.lit(x) for p in numbers.items() for x in p]), F.col("block")))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbers of each block as bytes, row by row."""
+    for batch in batches:
+        values = [rows.values.flatten().to_numpy(zero_copy_only=False).tobytes() for rows in batch["rows"]]
+        yield pa.RecordBatch.from_arrays([batch["block"], pa.array(values, pa.binary())], ["block", "values"])
+
+
 def _matrix(blocks: DataFrame, height: int, width: int, columns: int) -> BlockMatrix:
     """The rows of all blocks as a matrix, with ``columns`` blocks side by side; blocks are filled up with zeros."""
 
     def as_block(row: Row) -> tuple:
-        values = np.zeros((height, width))
-        values[: len(row.rows)] = row.rows
-        return divmod(row.block, columns), DenseMatrix(height, width, values.ravel(), isTransposed=True)
+        values = np.zeros(height * width)
+        found = np.frombuffer(row.values)
+        values[: len(found)] = found
+        return divmod(row.block, columns), DenseMatrix(height, width, values, isTransposed=True)
 
     centred = blocks.select("block", F.transform("rows", lambda row: row["centred"]).alias("rows"))
-    return BlockMatrix(centred.rdd.map(as_block), height, width)
+    return BlockMatrix(centred.mapInArrow(_packed, "block long, values binary").rdd.map(as_block), height, width)
 
 
 def _scatter(blocks: DataFrame, height: int, width: int, count: int) -> np.ndarray:
