@@ -18,17 +18,3 @@ def whole_number(x) -> Column:
     """
     x = as_col(x)
     return F.round(x, 0).try_cast(WHOLE)
-
-
-def round_measure(x, digits: int = 1) -> Column:
-    """Round to ``digits`` decimals, halves away from zero."""
-    return F.round(as_col(x), digits)
-
-
-def exact_mean(x, scale: int = 1) -> Column:
-    """Aggregate: the exact mean of values written with ``scale`` decimals.
-
-    Averages in decimal arithmetic, so that halves are exact and a later
-    half-away-from-zero rounding acts on the true mean (36.25 -> 36.3).
-    """
-    return F.avg(as_col(x).try_cast(f"decimal(18,{scale})"))

@@ -1,10 +1,10 @@
-"""Aggregations: first row per key, grouped summaries and top-k."""
+"""Aggregations: first row per key and grouped summaries."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,8 +29,3 @@ def grouped_summary(df: DataFrame, group_col: str, measure: str, prefix: str | N
         F.max(measure).alias(f"max_{p}"),
         F.avg(measure).alias(f"avg_{p}"),
     )
-
-
-def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
-    """The first ``k`` rows by ``order``; planned as a bounded top-k per task."""
-    return df.orderBy(*order).limit(k)

@@ -48,20 +48,3 @@ def first_match(
     cond = [left[lk] == reduced[f"__k{i}"] for i, (lk, _) in enumerate(on)]
     joined = left.join(reduced, cond, "left")
     return joined.drop(*[f"__k{i}" for i in range(len(on))])
-
-
-def label_lookup(
-    df: DataFrame,
-    labels: DataFrame,
-    code: str,
-    out: str,
-    code_expr=None,
-) -> DataFrame:
-    """Add ``out``: the label of ``df``'s code in a (code, label) list.
-
-    ``labels`` must hold unique codes; it is broadcast after a size check.
-    ``code_expr`` converts the code column to the list's code text.
-    """
-    key = code_expr if code_expr is not None else F.col(code)
-    small = bounded_broadcast(labels.select(F.col("code").alias(f"__code_{out}"), F.col("label").alias(out)))
-    return df.join(small, key == F.col(f"__code_{out}"), "left").drop(f"__code_{out}")

@@ -3,18 +3,15 @@
 A ``TableStore`` keeps named Parquet tables under one folder (on any file
 system Spark writes to) and offers the load modes of a warehouse:
 
-* ``create``            create an empty table with a declared schema if absent
 * ``replace``           delete all rows, then insert a result
 * ``append``            insert a result, keeping stored rows and duplicates
 * ``insert_if_absent``  insert rows only for keys not stored yet
 * ``upsert``            insert new keys; for stored keys update chosen columns
-* ``overwrite_partitions``  rewrite only the partitions present in a result
-* ``overwrite_partition``   rewrite one named partition, also with nothing
+* ``overwrite_partition``   rewrite one partition, also with nothing
 
 Writes conform the result to the table's declared schema (by name, with
-casts) so a table keeps its types across loads.  A replacement is written as
-a new version of the table and committed by one appended record, so it is
-atomic and may read the version it replaces.
+casts) so a table keeps its types across loads.  The merges themselves are the
+functions ``absent_rows`` and ``merged_rows``, which need no store.
 """
 
 from __future__ import annotations
@@ -27,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.aggregates import first_per_key
+from starloom.session import ensure_checkpoint_dir
 
 
 def conform(df: DataFrame, schema: T.StructType, by_position: bool = False) -> DataFrame:
@@ -48,69 +46,60 @@ def conform(df: DataFrame, schema: T.StructType, by_position: bool = False) -> D
     return df.select(*[converted(name, field) for name, field in zip(names, schema.fields)])
 
 
+def absent_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``batch`` whose ``keys`` are not in ``stored``, one per key.
+
+    Among rows of one key, the least by ``order`` (NULLs first) wins; without
+    ``order``, the batch must have one row per key already.  Rows with a NULL key
+    are left out.
+    """
+    for key in keys:
+        batch = batch.where(F.col(key).isNotNull())
+    if order:
+        batch = first_per_key(batch, keys, order)
+    return batch.join(stored.select(*keys), list(keys), "left_anti")
+
+
+def merged_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
+    """``stored`` with ``batch`` (one row per key) merged in.
+
+    New keys take the batch row.  For stored keys only the ``update`` columns take
+    the batch's values, even NULLs.  Rows are chosen by presence, not by ``coalesce``.
+    """
+    s = stored.withColumn("__in_store", F.lit(True)).alias("s")
+    b = batch.select(*stored.columns).withColumn("__in_batch", F.lit(True)).alias("b")
+
+    def picked(name: str) -> Column:
+        if name in keys:
+            return F.col(name)
+        if name in update:
+            return F.when(F.col("b.__in_batch"), F.col(f"b.{name}")).otherwise(F.col(f"s.{name}")).alias(name)
+        return F.when(F.col("s.__in_store"), F.col(f"s.{name}")).otherwise(F.col(f"b.{name}")).alias(name)
+
+    return s.join(b, list(keys), "full_outer").select(*[picked(name) for name in stored.columns])
+
+
 class TableStore:
-    """Named Parquet tables under ``location``, each kept as numbered versions.
-
-    A table's rows live in ``<location>/<name>/v<N>``; the current version is
-    the largest one recorded in the table's append-only commit log
-    ``<location>/<name>/commits``.  ``replace`` writes a new version and
-    then records it, so a failure at any point leaves the previous version
-    current and readable, and a replacement may read the version it
-    replaces.  ``append`` and ``overwrite_partitions`` add to or rewrite
-    partitions of the current version in place.  One writer per table is
-    assumed.
-
-    After each commit the store removes versions older than the previous one
-    that it wrote itself in this run (``keep_versions`` = 2 keeps the current
-    and the previous version); versions written by earlier runs are never
-    removed.
+    """Named Parquet tables, ``<location>/<name>`` each, written by one job at a time.
+
+    A result that replaces stored rows is computed in full, to a checkpoint, before
+    they are deleted.  So it may read the table that it replaces, and a result that
+    fails leaves the table as it was.  If the job itself ends while Spark copies the
+    result into the table, run the load again.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keep_versions: int = 2):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.keep_versions = max(1, keep_versions)
         self.schemas: dict[str, T.StructType] = {}
         self.partitions: dict[str, list[str]] = {}
-        self._versions: dict[str, int | None] = {}
-        self._made: dict[str, list[int]] = {}
-
-    def _base(self, name: str) -> str:
-        return f"{self.location}/{name}"
 
     def path(self, name: str) -> str:
-        """The folder of the current version of ``name`` (version 1 if none)."""
-        return f"{self._base(name)}/v{self._current(name) or 1:06d}"
-
-    # -- versions -----------------------------------------------------------
-    def _current(self, name: str) -> int | None:
-        if name not in self._versions:
-            try:
-                top = self.spark.read.parquet(f"{self._base(name)}/commits").agg(F.max("version")).first()[0]
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                top = None
-            self._versions[name] = top
-        return self._versions[name]
-
-    def _commit(self, name: str, version: int) -> None:
-        row = self.spark.createDataFrame([(version,)], "version int")
-        row.coalesce(1).write.mode("append").parquet(f"{self._base(name)}/commits")
-        self._versions[name] = version
-        made = self._made.setdefault(name, [])
-        made.append(version)
-        for old in [v for v in made if v <= version - self.keep_versions]:
-            if _remove_folder(f"{self._base(name)}/v{old:06d}"):
-                made.remove(old)
+        return f"{self.location}/{name}"
 
     # -- definition -------------------------------------------------------
-    def exists(self, name: str) -> bool:
-        """Whether ``name`` has a committed version (a declared table without loads has none)."""
-        return self._current(name) is not None
-
     def create(self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
-        """Declare ``name`` with ``schema`` if absent; stored rows are kept.
+        """Declare ``name`` with ``schema``; stored rows are kept.
 
         A declared table reads as empty until its first load, so creating a
         table costs no job.
@@ -119,19 +108,32 @@ class TableStore:
         self.partitions[name] = list(partition_by)
 
     def drop_rows(self, name: str) -> None:
-        """Make an empty version of ``name`` current (the table keeps its schema)."""
+        """Delete all rows of ``name`` (the table keeps its schema)."""
         self.replace(name, self.spark.createDataFrame([], self.schemas[name]))
 
     # -- reads ------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        if not self.exists(name):
-            if name in self.schemas:
-                return self.spark.createDataFrame([], self.schemas[name])
-            raise ValueError(f"table {name} has no committed version")
+    def _stored(self, name: str) -> DataFrame | None:
         reader = self.spark.read
         if name in self.schemas:
             reader = reader.schema(self.schemas[name])
-        return reader.parquet(self.path(name))
+        try:
+            return reader.parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def exists(self, name: str) -> bool:
+        """Whether ``name`` was ever loaded (a declared table without loads was not)."""
+        return self._stored(name) is not None
+
+    def read(self, name: str) -> DataFrame:
+        stored = self._stored(name)
+        if stored is None:
+            if name not in self.schemas:
+                raise ValueError(f"table {name} is neither declared nor loaded")
+            return self.spark.createDataFrame([], self.schemas[name])
+        return stored
 
     def count(self, name: str) -> int:
         return self.read(name).count()
@@ -141,111 +143,44 @@ class TableStore:
         schema = self.schemas.get(name)
         return df if schema is None else conform(df, schema)
 
-    def _write(self, df: DataFrame, name: str, target: str, mode: str, sort_within: Sequence[str] = (), dynamic: bool = False) -> None:
+    def _computed(self, df: DataFrame) -> DataFrame:
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint()
+
+    def _write(self, name: str, df: DataFrame, mode: str, sort_within: Sequence[str]) -> None:
         parts = self.partitions.get(name) or []
         if sort_within:
             # ranges, not partition values, make up the tasks: a large partition gets several files that follow each other
             df = df.repartitionByRange(*parts, *sort_within).sortWithinPartitions(*parts, *sort_within)
-        writer = df.write.mode(mode)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(target)
+        df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame, sort_within: Sequence[str] = ()) -> None:
-        """Delete all rows of ``name``, then insert ``df``: a new version.
-
-        ``df`` may read the current version of ``name``.
-        """
-        version = (self._current(name) or 0) + 1
-        self._write(self._prepared(name, df), name, f"{self._base(name)}/v{version:06d}", "overwrite", sort_within)
-        self._commit(name, version)
+        """Delete all rows of ``name``, then insert ``df``, which may read ``name``."""
+        rows = self._prepared(name, df)
+        if self.exists(name):
+            rows = self._computed(rows)
+        self._write(name, rows, "overwrite", sort_within)
 
     def append(self, name: str, df: DataFrame, sort_within: Sequence[str] = ()) -> None:
         """Insert ``df`` into ``name``, keeping stored rows and duplicates."""
-        if not self.exists(name):
-            self.replace(name, df, sort_within)
-            return
-        self._write(self._prepared(name, df), name, self.path(name), "append", sort_within)
-
-    def overwrite_partitions(self, name: str, df: DataFrame, sort_within: Sequence[str] = ()) -> None:
-        """Replace only the partitions of ``name`` that ``df`` has rows for."""
-        if not self.exists(name):
-            self.replace(name, df, sort_within)
-            return
-        self._write(self._prepared(name, df), name, self.path(name), "overwrite", sort_within, dynamic=True)
+        self._write(name, self._prepared(name, df), "append", sort_within)
 
     def overwrite_partition(self, name: str, values: dict, df: DataFrame, sort_within: Sequence[str] = ()) -> None:
         """Replace the partition of ``name`` in which the partition columns have ``values`` by ``df``.
 
-        All rows of ``df`` go to that partition.  An empty ``df`` empties it.
+        All rows of ``df`` go to that partition, and ``df`` must not read it.  An
+        empty ``df`` empties it.  Other partitions are neither read nor written.
         """
-        df = df.withColumns({column: F.lit(value) for column, value in values.items()})
-        if not self.exists(name):
-            self.replace(name, df, sort_within)
-            return
-        rows = self._prepared(name, df).drop(*values)
+        rows = self._prepared(name, df.withColumns({column: F.lit(value) for column, value in values.items()})).drop(*values)
         if sort_within:
             rows = rows.repartitionByRange(*sort_within).sortWithinPartitions(*sort_within)
         folder = "/".join(f"{column}={values[column]}" for column in self.partitions[name])
         rows.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
 
-    def insert_if_absent(
-        self, name: str, df: DataFrame, keys: Sequence[str], order: Sequence[str], unique_batch: bool = False
-    ) -> None:
-        """Insert rows of ``df`` whose ``keys`` are not stored yet.
+    def insert_if_absent(self, name: str, df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+        """Insert the ``absent_rows`` of ``df``: stored rows win."""
+        self.append(name, absent_rows(self.read(name), df, keys, order))
 
-        Stored rows win; among new rows of one key, the least by ``order``
-        (NULLs first) wins.  Rows with a NULL key are not inserted.
-        ``unique_batch`` says ``df`` already has one row per key, which skips
-        the first-per-key aggregation.
-        """
-        batch = df
-        for k in keys:
-            batch = batch.where(F.col(k).isNotNull())
-        if not unique_batch:
-            batch = first_per_key(batch, keys, order)
-        stored = self.read(name).select(*keys)
-        self.append(name, batch.join(stored, list(keys), "left_anti"))
-
-    def upsert(
-        self,
-        name: str,
-        batch: DataFrame,
-        keys: Sequence[str],
-        update: Sequence[str],
-    ) -> None:
-        """Merge ``batch`` (one row per key) into ``name`` as a new version.
-
-        New keys insert the batch row.  For stored keys only the ``update``
-        columns take the batch's values, even NULLs; other columns keep the
-        stored values.  Rows are chosen by presence, not by ``coalesce``.
-        """
-        cols = [f.name for f in self.schemas[name].fields] if name in self.schemas else batch.columns
-        stored = self.read(name).withColumn("__in_store", F.lit(True))
-        new = batch.select(*cols).withColumn("__in_batch", F.lit(True))
-        s, b = stored.alias("s"), new.alias("b")
-        merged = s.join(b, list(keys), "full_outer")
-        picked = []
-        for c in cols:
-            if c in keys:
-                picked.append(F.col(c))
-            elif c in update:
-                picked.append(F.when(F.col("b.__in_batch"), F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-            else:
-                picked.append(F.when(F.col("s.__in_store"), F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
-        self.replace(name, merged.select(*picked))
-
-
-def _remove_folder(uri: str) -> bool:
-    """Delete a folder this store wrote; False when its file system is not
-    reachable from Python (the folder is then left in place)."""
-    try:
-        from pyarrow import fs
-
-        filesystem, path = fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
-        filesystem.delete_dir(path)
-        return True
-    except Exception:
-        return False
+    def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], update: Sequence[str]) -> None:
+        """Replace ``name`` by its ``merged_rows`` with ``batch``."""
+        self.replace(name, merged_rows(self.read(name), batch, keys, update))

@@ -61,7 +61,12 @@ def dim_us_state(cities: DataFrame) -> DataFrame:
 def dim_from_country(arrivals: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each residence code seen in cleaned arrivals, named from the cleaned
     code list (NULL for unknown, placeholder, NULL or NaN codes)."""
-    codes = clean_arrivals(arrivals).select(F.col("i94res").alias("country_code")).distinct()
+    return countries_of(clean_arrivals(arrivals), mapping)
+
+
+def countries_of(cleaned: DataFrame, mapping: DataFrame) -> DataFrame:
+    """``dim_from_country`` of arrivals already cleaned, of which it needs only i94res."""
+    codes = cleaned.select(F.col("i94res").alias("country_code")).distinct()
     names = bounded_broadcast(clean_country_mapping(mapping).select("code", "country_name"))
     named = codes.join(names, codes["country_code"] == names["code"].cast("double"), "left")
     return unique_ids(named.select("country_code", "country_name"))
@@ -69,7 +74,12 @@ def dim_from_country(arrivals: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def dim_visa_type(arrivals: DataFrame) -> DataFrame:
     """Distinct (admission class, visa category) pairs of cleaned arrivals."""
-    pairs = clean_arrivals(arrivals).select(
+    return visa_types_of(clean_arrivals(arrivals))
+
+
+def visa_types_of(cleaned: DataFrame) -> DataFrame:
+    """``dim_visa_type`` of arrivals already cleaned, of which it needs only the pairs."""
+    pairs = cleaned.select(
         F.col("visatype").alias("visa_type"), F.col("i94visa").alias("visa_type_code")
     )
     return unique_ids(pairs.distinct())
@@ -78,7 +88,12 @@ def dim_visa_type(arrivals: DataFrame) -> DataFrame:
 def dim_date(arrivals: DataFrame) -> DataFrame:
     """Each arrival day number of cleaned arrivals with its date and calendar
     parts (weekday Sunday = 1)."""
-    days = clean_arrivals(arrivals).select("arrdate").distinct()
+    return dates_of(clean_arrivals(arrivals))
+
+
+def dates_of(cleaned: DataFrame) -> DataFrame:
+    """``dim_date`` of arrivals already cleaned, of which it needs only arrdate."""
+    days = cleaned.select("arrdate").distinct()
     dated = days.withColumn("arrival_date", sas_date("arrdate"))
     parts = calendar_parts("arrival_date", "sunday1")
     out = dated.select(

@@ -38,13 +38,19 @@ def _read(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 
 
 def build_mart(arrivals: DataFrame, cities: DataFrame, gini: DataFrame, mapping: DataFrame) -> dict[str, DataFrame]:
-    """The six mart tables (lazy).  Arrivals and the country list are cleaned
-    inside the builders; city and Gini inputs are used as given."""
+    """The six mart tables.  Arrivals and the country list are cleaned here; city
+    and Gini inputs are used as given.
+
+    Arrivals are read twice: for the fact, and at once for the distinct codes and
+    days from which their three dimensions follow.
+    """
+    ensure_checkpoint_dir(arrivals.sparkSession)
+    seen = C.clean_arrivals(arrivals).select("i94res", "arrdate", "visatype", "i94visa").distinct().checkpoint()
     return {
         "dim_us_state": I.dim_us_state(cities),
-        "dim_from_country": I.dim_from_country(arrivals, mapping),
-        "dim_visa_type": I.dim_visa_type(arrivals),
-        "dim_date": I.dim_date(arrivals),
+        "dim_from_country": I.countries_of(seen, mapping),
+        "dim_visa_type": I.visa_types_of(seen),
+        "dim_date": I.dates_of(seen),
         "fact_immigration": I.fact_immigration(arrivals),
         "fact_gini_index": I.fact_gini_index(gini),
     }

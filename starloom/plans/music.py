@@ -30,6 +30,7 @@ from starloom.functions.numeric import whole_number
 from starloom.functions.time import calendar_parts, epoch_millis, epoch_whole_seconds
 from starloom.operators.aggregates import first_per_key
 from starloom.operators.joins import first_match
+from starloom.session import ensure_checkpoint_dir
 
 NEXT_SONG = "NextSong"
 PROFILES = ("upsert", "warehouse", "refresh")
@@ -286,10 +287,10 @@ def number_plays(rows: DataFrame, start: int = 1, materialize: bool = False) ->
     return numbered.select(*FACT_COLUMNS)
 
 
-def songplays_upsert(events: DataFrame, records: DataFrame) -> DataFrame:
+def songplays_upsert(events: DataFrame, records: DataFrame, materialize: bool = False) -> DataFrame:
     """Upsert-profile fact: one row per play, ids 1..n."""
     catalog = song_catalog(songs_upsert(records), artists_upsert(records))
-    return number_plays(songplays_upsert_rows(events, catalog), 1)
+    return number_plays(songplays_upsert_rows(events, catalog), 1, materialize)
 
 
 def match_plays_first(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -336,9 +337,9 @@ def songplays_warehouse_rows(events: DataFrame, records: DataFrame) -> DataFrame
     return _fact_columns(matched, epoch_whole_seconds("ts"))
 
 
-def songplays_warehouse(events: DataFrame, records: DataFrame) -> DataFrame:
+def songplays_warehouse(events: DataFrame, records: DataFrame, materialize: bool = False) -> DataFrame:
     """Warehouse-profile fact: a row per (play, matching record), ids 0..m-1."""
-    return number_plays(songplays_warehouse_rows(events, records), 0)
+    return number_plays(songplays_warehouse_rows(events, records), 0, materialize)
 
 
 def users_distinct(events: DataFrame, require_user: bool) -> DataFrame:
@@ -421,12 +422,17 @@ def time_refresh(fact: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------- dispatchers --
-def build_star(profile: str, events: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
-    """All five tables of one profile, built from the raw inputs (lazy)."""
+def build_star(profile: str, events: DataFrame, records: DataFrame, compute_fact: bool = False) -> dict[str, DataFrame]:
+    """All five tables of one profile, built from the raw inputs (lazy).
+
+    ``compute_fact`` matches plays to songs at once, to a checkpoint, for callers
+    that read the songplays more than once.
+    """
+    if profile not in PROFILES:
+        raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
     if profile == "upsert":
-        fact = songplays_upsert(events, records)
         return {
-            "songplays": fact,
+            "songplays": songplays_upsert(events, records, materialize=compute_fact),
             "users": users_upsert(events),
             "songs": songs_upsert(records),
             "artists": artists_upsert(records),
@@ -434,19 +440,20 @@ def build_star(profile: str, events: DataFrame, records: DataFrame) -> dict[str,
         }
     if profile == "warehouse":
         return {
-            "songplays": songplays_warehouse(events, records),
+            "songplays": songplays_warehouse(events, records, materialize=compute_fact),
             "users": users_warehouse(events),
             "songs": songs_warehouse(records),
             "artists": artists_warehouse(records),
             "time": time_warehouse(events),
         }
-    if profile == "refresh":
-        fact = songplays_refresh(events, records)
-        return {
-            "songplays": fact,
-            "users": users_refresh(events),
-            "songs": songs_refresh(records),
-            "artists": artists_refresh(records),
-            "time": time_refresh(fact),
-        }
-    raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
+    fact = songplays_refresh(events, records)
+    if compute_fact:
+        ensure_checkpoint_dir(events.sparkSession)
+        fact = fact.checkpoint()
+    return {
+        "songplays": fact,
+        "users": users_refresh(events),
+        "songs": songs_refresh(records),
+        "artists": artists_refresh(records),
+        "time": time_refresh(fact),
+    }

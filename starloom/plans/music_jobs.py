@@ -77,7 +77,7 @@ def load_upsert_star(store: TableStore, events: DataFrame, records: DataFrame) -
     store.insert_if_absent("songs", songs, ["song_id"], ["title", "artist_id", "year", "duration"])
     artists = M._artist_rows(records).where(F.col("name").isNotNull())
     store.insert_if_absent("artists", artists, ["artist_id"], ["name", "location", "latitude", "longitude"])
-    store.insert_if_absent("time", M.time_upsert(events), ["start_time"], ["hour"], unique_batch=True)
+    store.insert_if_absent("time", M.time_upsert(events), ["start_time"])
     store.upsert("users", M.users_upsert(events), ["user_id"], update=["level"])
     catalog = M.song_catalog(store.read("songs"), store.read("artists"))
     rows = M.songplays_upsert_rows(events, catalog)
@@ -408,7 +408,7 @@ def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, records = _inputs(spark, tables_dir)
     parts = []
     for profile in M.PROFILES:
-        star = M.build_star(profile, events, records)
+        star = M.build_star(profile, events, records, compute_fact=True)
         for table in M.STAR_TABLES:
             key = M.TABLE_KEYS[table]
             parts.append(
@@ -442,7 +442,7 @@ def music_check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def music_check_table_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse-profile tables checked against the declared star tables."""
     events, records = _inputs(spark, tables_dir)
-    star = M.build_star("warehouse", events, records)
+    star = M.build_star("warehouse", events, records, compute_fact=True)
     parts = [check_table_contract(star[t], t, M.STAR_SCHEMAS[t], M.TABLE_KEYS[t]) for t in M.STAR_TABLES]
     return reduce(DataFrame.unionByName, parts)
 

@@ -140,7 +140,7 @@ def test_sequence_ids_split_hot_copies(spark):
     assert sorted((r.a, r.b, r.sid) for r in rows) == sorted((r.a, r.b, r.sid) for r in again.collect())
 
 
-def test_failed_replace_keeps_the_previous_version(spark):
+def test_failed_replace_keeps_the_stored_rows(spark):
     location = new_workspace(spark, "test_replace")
     schema = spark.createDataFrame([], "k long").schema
     store = TableStore(spark, location)
@@ -159,20 +159,10 @@ def test_failed_replace_keeps_the_previous_version(spark):
     assert sorted(r.k for r in reopened.read("t").collect()) == [0, 1, 2, 3]
 
 
-def test_superseded_versions_written_in_this_run_are_removed(spark):
-    import os
-
-    location = new_workspace(spark, "test_versions")
-    local = location[len("file:"):] if location.startswith("file:") else location
-    schema = spark.createDataFrame([], "k long").schema
-    first = TableStore(spark, location)
-    first.create("t", schema)
-    first.replace("t", spark.range(1).withColumnRenamed("id", "k"))
-    second = TableStore(spark, location)
-    second.create("t", schema)
-    for n in range(2, 6):
-        second.replace("t", spark.range(n).withColumnRenamed("id", "k"))
-    kept = sorted(d for d in os.listdir(os.path.join(local, "t")) if d.startswith("v"))
-    # version 1 came from the earlier store and stays; this store keeps its last two
-    assert kept == ["v000001", "v000004", "v000005"]
-    assert second.count("t") == 5
+def test_replacing_a_table_leaves_only_its_new_rows_stored(spark):
+    location = new_workspace(spark, "test_replaced")
+    store = TableStore(spark, location)
+    for n in (3, 2):
+        store.replace("t", spark.range(n))
+        # also what a reader without the store sees
+        assert store.count("t") == spark.read.parquet(f"{location}/t").count() == n
