@@ -21,6 +21,8 @@ them are in ``starloom.plans.music_jobs``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -253,8 +255,9 @@ def match_first(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _fact_columns(df: DataFrame, start_time: Column) -> DataFrame:
+def _fact_columns(df: DataFrame, start_time: Column, extra: Sequence[str] = ()) -> DataFrame:
     return df.select(
+        *extra,
         start_time.alias("start_time"),
         F.col("userId").alias("user_id"),
         F.col("level"),
@@ -271,20 +274,23 @@ def _fact_columns(df: DataFrame, start_time: Column) -> DataFrame:
 _ORDER_FOR_IDS = ("_ts", "session_id", "_item", "user_id", "level", "song_id", "artist_id", "location", "user_agent")
 
 
-def songplays_upsert_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Plays of the upsert profile with their matched song, before numbering."""
+def songplays_upsert_rows(events: DataFrame, catalog: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Plays of the upsert profile with their matched song, before numbering.
+
+    ``extra`` names columns of the log to keep beside the fact's own.
+    """
     matched = match_first(plays(events, UPSERT_PLAY_REQUIRED), catalog)
-    return _fact_columns(matched, epoch_millis("ts"))
+    return _fact_columns(matched, epoch_millis("ts"), extra)
 
 
-def number_plays(rows: DataFrame, start: int = 1, materialize: bool = False) -> DataFrame:
-    """Give plays gap-free sequence ids from ``start`` and keep fact columns.
+def number_plays(rows: DataFrame, start: int = 1, materialize: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """Give plays gap-free sequence ids from ``start`` and keep fact columns and ``extra``.
 
     ``materialize`` computes the matched plays once (checkpointed) before
     numbering; loads that store the fact use it.
     """
     numbered = sequence_ids(rows, "songplay_id", _ORDER_FOR_IDS, start=start, materialize=materialize)
-    return numbered.select(*FACT_COLUMNS)
+    return numbered.select(*FACT_COLUMNS, *extra)
 
 
 def songplays_upsert(events: DataFrame, records: DataFrame, materialize: bool = False) -> DataFrame:

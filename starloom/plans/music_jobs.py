@@ -64,15 +64,19 @@ def reset_star(store: TableStore, profile: str) -> None:
         store.drop_rows(name)
 
 
-def load_upsert_star(store: TableStore, events: DataFrame, records: DataFrame) -> None:
+def load_upsert_star(store: TableStore, events: DataFrame, records: DataFrame, trace_files: bool = False) -> None:
     """Upsert profile: song files first, then log files.
 
     Songs and artists insert only new keys (first record wins); time inserts
     new times; users upsert, updating level; plays append with sequence ids
     that continue after the stored maximum.  Rows missing a required field
-    are not stored.
+    are not stored.  ``trace_files`` stores every play's log file beside it.
     """
     create_star(store, "upsert")
+    extra = ["file_path"] if trace_files else []
+    if trace_files:
+        fields = M.PROFILE_SCHEMAS["upsert"]["songplays"].fields
+        store.create("songplays", T.StructType([*fields, T.StructField("file_path", T.StringType())]))
     songs = records.where(M._all_not_null(M.SONG_REQUIRED)).select(*M.SONG_REQUIRED)
     store.insert_if_absent("songs", songs, ["song_id"], ["title", "artist_id", "year", "duration"])
     artists = M._artist_rows(records).where(F.col("name").isNotNull())
@@ -80,8 +84,9 @@ def load_upsert_star(store: TableStore, events: DataFrame, records: DataFrame) -
     store.insert_if_absent("time", M.time_upsert(events), ["start_time"])
     store.upsert("users", M.users_upsert(events), ["user_id"], update=["level"])
     catalog = M.song_catalog(store.read("songs"), store.read("artists"))
-    rows = M.songplays_upsert_rows(events, catalog)
-    store.append("songplays", M.number_plays(rows, next_id(store, "songplays", "songplay_id", 1), materialize=True))
+    rows = M.songplays_upsert_rows(events, catalog, extra)
+    first = next_id(store, "songplays", "songplay_id", 1)
+    store.append("songplays", M.number_plays(rows, first, materialize=True, extra=extra))
 
 
 def load_warehouse_star(store: TableStore, events: DataFrame, records: DataFrame) -> None:

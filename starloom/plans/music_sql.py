@@ -419,3 +419,14 @@ SELECT userId AS user_id,
        CASE level WHEN 'paid' THEN 'upgrade' ELSE 'downgrade' END AS change
 FROM compared WHERE level <> previous
 """
+
+SONGPLAYS_RECONCILIATION_SQL = """
+SELECT file_path, count(*) AS records, count(*) - count(*) FILTER (page = 'NextSong') AS other_pages,
+  count(*) FILTER (page = 'NextSong' AND lacking) AS rejected,
+  count(*) FILTER (page = 'NextSong' AND NOT lacking) AS stored, 0 AS missing, true AS complete
+FROM (
+  SELECT *, ts IS NULL OR userId IS NULL OR level IS NULL OR sessionId IS NULL OR location IS NULL OR userAgent IS NULL AS lacking
+  FROM listen_events
+)
+GROUP BY file_path
+"""

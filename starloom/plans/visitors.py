@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starloom.functions.time import sas_date
 from starloom.operators.cleaning import clean_arrivals, clean_country_mapping, is_missing
 from starloom.operators.joins import bounded_broadcast
+from starloom.operators.loads import TableStore
 from starloom.plans import immigration as I
-from starloom.session import ensure_checkpoint_dir, prepare
+from starloom.session import ensure_checkpoint_dir, new_workspace, prepare
 from starloom.tables import ARRIVALS, CODE_LABELS, COUNTRY_MAPPING, GINI_VALUES, read_table
 
 
@@ -80,6 +81,39 @@ def _admitted_until(text: str) -> Column:
     return F.when(F.col(text).rlike(r"\A[0-9]{8}\z"), parts.try_cast("date"))
 
 
+CUBE_DIMENSIONS = ("arrival_month", "country_code", "state_code", "visa_type_code")
+
+
+def arrivals_cube(arrivals: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Arrivals, ports and airlines for every combination of values of every subset of ``CUBE_DIMENSIONS``.
+
+    ``grouped_by`` names the subset, as a dimension that is NULL may be left out or
+    unknown.  Records are first counted by all columns that matter, map-side, so the
+    cube is built over those counts and not over the records.
+    """
+    records = distinct_records(arrivals, "arrdate", "i94res", "i94addr", "i94visa", "i94port", "airline")
+    counted = (
+        with_state_code(records, code_labels)
+        .groupBy(
+            F.trunc(sas_date("arrdate"), "month").alias("arrival_month"),
+            F.col("i94res").alias("country_code"),
+            "state_code",
+            F.col("i94visa").alias("visa_type_code"),
+            "i94port",
+            "airline",
+        )
+        .agg(F.count("*").alias("records"))
+    )
+    named = [F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS]
+    cube = counted.cube(*CUBE_DIMENSIONS).agg(
+        F.concat_ws(",", *named).alias("grouped_by"),
+        F.sum("records").alias("arrivals"),
+        F.count_distinct("i94port").alias("ports"),
+        F.count_distinct("airline").alias("airlines"),
+    )
+    return cube.select("grouped_by", *CUBE_DIMENSIONS, "arrivals", "ports", "airlines")
+
+
 def overstay_report(arrivals: DataFrame, mapping: DataFrame, year: int = 2016) -> DataFrame:
     """Per residence country, visitors admitted until a date in ``year`` who left later, or not at all."""
     records = distinct_records(arrivals, "i94res", "dtaddto", "depdate").select(
@@ -150,3 +184,12 @@ def overstay_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gini_arrivals_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of arrivals and income inequality over all countries."""
     return gini_arrivals_trend(*_read(spark, tables_dir, ARRIVALS, COUNTRY_MAPPING, GINI_VALUES))
+
+
+def arrivals_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the arrivals cube as a table for many readers, replacing the earlier one, and return it."""
+    prepare(spark)
+    store = TableStore(spark, new_workspace(spark, "arrivals_cube"))
+    cube = arrivals_cube(read_table(spark, tables_dir, ARRIVALS), read_table(spark, tables_dir, CODE_LABELS))
+    store.replace("arrivals_cube", cube)
+    return store.read("arrivals_cube")

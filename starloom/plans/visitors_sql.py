@@ -70,3 +70,16 @@ SELECT year, visa_type_code, count(*) AS countries, sum(arrivals) AS arrivals,
   CASE WHEN min(arrivals) < max(arrivals) AND min(gini) < max(gini) THEN corr(ra, rg) END AS spearman
 FROM r GROUP BY year, visa_type_code
 """
+
+_CUBE_DIMENSIONS = ("arrival_month", "country_code", "state_code", "visa_type_code")
+_CUBE_NAMES = ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in _CUBE_DIMENSIONS)
+ARRIVALS_CUBE_SQL = f"""
+WITH records AS (
+  SELECT CAST(date_trunc('month', {_date('arrdate')}) AS DATE) AS arrival_month, i94res AS country_code,
+    {_STATE_CODE} AS state_code, i94visa AS visa_type_code, i94port, airline
+  FROM ({_RECORDS_SQL})
+)
+SELECT concat_ws(',', {_CUBE_NAMES}) AS grouped_by, {', '.join(_CUBE_DIMENSIONS)},
+  count(*) AS arrivals, count(DISTINCT i94port) AS ports, count(DISTINCT airline) AS airlines
+FROM records GROUP BY CUBE ({', '.join(_CUBE_DIMENSIONS)})
+"""

@@ -16,6 +16,7 @@ CASES = {
     "overstay_report": (V.overstay_report_job, S.OVERSTAY_REPORT_SQL),
     "gini_arrivals_trend": (V.gini_arrivals_trend_job, S.GINI_ARRIVALS_TREND_SQL),
     "arrivals_dashboard": (D.arrivals_dashboard_job, S.ARRIVALS_DASHBOARD_SQL),
+    "arrivals_cube": (V.arrivals_cube_job, S.ARRIVALS_CUBE_SQL),
 }
 
 
