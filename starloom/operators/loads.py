@@ -8,6 +8,7 @@ system Spark writes to) and offers the load modes of a warehouse:
 * ``insert_if_absent``  insert rows only for keys not stored yet
 * ``upsert``            insert new keys; for stored keys update chosen columns
 * ``overwrite_partition``   rewrite one partition, also with nothing
+* ``delete``            remove the rows of given keys from the partitions that hold them
 
 Writes conform the result to the table's declared schema (by name, with
 casts) so a table keeps its types across loads.  The merges themselves are the
@@ -147,12 +148,12 @@ class TableStore:
         ensure_checkpoint_dir(self.spark)
         return df.checkpoint()
 
-    def _write(self, name: str, df: DataFrame, mode: str, sort_within: Sequence[str]) -> None:
+    def _write(self, name: str, df: DataFrame, mode: str, sort_within: Sequence[str], overwrite: str = "static") -> None:
         parts = self.partitions.get(name) or []
         if sort_within:
             # ranges, not partition values, make up the tasks: a large partition gets several files that follow each other
             df = df.repartitionByRange(*parts, *sort_within).sortWithinPartitions(*parts, *sort_within)
-        df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(self.path(name))
+        df.write.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy(*parts).parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame, sort_within: Sequence[str] = ()) -> None:
         """Delete all rows of ``name``, then insert ``df``, which may read ``name``."""
@@ -177,6 +178,26 @@ class TableStore:
         folder = "/".join(f"{column}={values[column]}" for column in self.partitions[name])
         rows.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
 
+    def delete(self, name: str, keys: DataFrame, sort_within: Sequence[str] = ()) -> None:
+        """Remove the rows of the partitioned table ``name`` whose key is in ``keys``.
+
+        ``keys`` has the key columns, distinct and without NULLs, and is read several
+        times.  Partitions that hold none of them are not written.
+        """
+        parts, on = self.partitions[name], keys.columns
+        stored = self.read(name)
+        # one short row per partition
+        touched = stored.join(keys, on, "left_semi").select(*parts).distinct().collect()
+        if not touched:
+            return
+        held = self.spark.createDataFrame(touched, T.StructType([self.schemas[name][part] for part in parts]))
+        rows = self._computed(stored.join(F.broadcast(held), parts, "left_semi").join(keys, on, "left_anti").select(*stored.columns))
+        left = {tuple(row) for row in rows.select(*parts).distinct().collect()}
+        self._write(name, rows, "overwrite", sort_within, "dynamic")
+        for row in touched:
+            if tuple(row) not in left:
+                self.overwrite_partition(name, row.asDict(), rows.limit(0))
+
     def insert_if_absent(self, name: str, df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
         """Insert the ``absent_rows`` of ``df``: stored rows win."""
         self.append(name, absent_rows(self.read(name), df, keys, order))
