@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.llm import bpe, html_text, imatch, language_id, mixing, neighbours, repeats, sharding, simhash, token_files, warc
 from starloom.llm.batches import prepare_texts
 from starloom.llm.vantage_tree import nearest
-from starloom.session import new_workspace
+from starloom.session import ensure_checkpoint_dir, new_workspace
 from starloom.tables import read_table
 
 # Documents whose id has this remainder are kept out of training, to measure accuracy on.
@@ -84,9 +84,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 3, 1, 2, repeating."""
-    prepare_texts(spark)
+    ensure_checkpoint_dir(prepare_texts(spark))
     docs = read_table(spark, tables_dir, "documents")
-    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    # the mix reads the sizes three times, the texts only once
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).checkpoint()
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixing.with_copies(sized).select("doc_id", "size", "source_size", "target", taken)
 

@@ -89,7 +89,8 @@ def with_copies(
     rows = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *own))
     rows = rows.withColumn("_group", F.pmod("_hash", F.lit(GROUPS)))
     place = ["_source", "_class", "_group"]
-    groups = rows.groupBy(*place).agg(F.sum("_units").alias("_sum"))
+    # kept, as it is read twice: a short row for each source, class and group
+    groups = rows.groupBy(*place).agg(F.sum("_units").alias("_sum")).checkpoint()
     # summed up along the classes of a source first, then along the groups of a class
     classes = groups.groupBy("_source", "_class").agg(F.sum("_sum").alias("_class_sum"))
     earlier = Window.partitionBy("_source").orderBy("_class").rowsBetween(Window.unboundedPreceding, -1)
