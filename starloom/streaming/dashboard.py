@@ -64,7 +64,7 @@ class ArrivalsDashboard:
 
     def store_batch(self, changed: DataFrame, batch: int) -> None:
         """Write the new totals of the groups that a batch changed, replacing those of an earlier try."""
-        changed.coalesce(1).write.mode("overwrite").parquet(f"{self.location}/totals/batch={batch}")
+        changed.write.mode("overwrite").parquet(f"{self.location}/totals/batch={batch}")
 
     def run(self) -> None:
         """Count every file not counted before, then stop."""

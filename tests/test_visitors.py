@@ -97,3 +97,13 @@ def test_dashboard_does_not_depend_on_the_batches(spark, odd):
     dashboard = D.ArrivalsDashboard(spark, source, labels, new_workspace(spark, "dashboard"), files_per_batch=1)
     dashboard.run()
     assert normalize(spark_rows(dashboard.read())) == normalize(spark_rows(D.count_arrivals(arrivals, labels)))
+
+
+def test_totals_are_written_by_the_tasks_that_count_them(spark):
+    prepare(spark)
+    source, location = new_workspace(spark, "arrivals"), new_workspace(spark, "dashboard")
+    write(arrivals_of(spark, [{"cicid": float(i), "arrdate": 20_500.0 + i, "i94addr": "CA"} for i in range(50)]), source)
+    dashboard = D.ArrivalsDashboard(spark, source, labels_of(spark), location)
+    dashboard.run()
+    assert dashboard.read().count() == 50
+    assert spark.read.parquet(f"{location}/totals").select(F.input_file_name()).distinct().count() > 1
