@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck, normalize, spark_rows
-from starloom.operators.similar_sets import similar_sets
+from starloom.operators.similar_sets import numbered_items, similar_sets
 from starloom.plans import churn
 from starloom.plans import listeners as L
 from starloom.plans import listeners_sql as S
-from starloom.session import prepare
+from starloom.session import ensure_checkpoint_dir, prepare
 from starloom.tables import read_table
 
 EXACT = {
@@ -81,3 +81,11 @@ def test_churn_without_any_past(spark, sf001):
     assert churn.paid_churn_scores(events.where("false")).count() == 0
     late = events.where((F.col("ts") >= round(churn.CUTOFF.timestamp() * 1000) - 10 * churn.DAY_MS))
     assert {r.score for r in churn.paid_churn_scores(late).collect()} == {0.5}
+
+
+def test_items_are_numbered_in_their_order(spark):
+    prepare(spark)
+    ensure_checkpoint_dir(spark)
+    members = spark.range(500).select(F.concat(F.lit("A"), F.col("id") % 100).alias("item"), F.col("id").alias("member"))
+    numbered = sorted((r.item, r.number) for r in numbered_items(members).collect())
+    assert len(numbered) == 100 and [n for _, n in numbered] == sorted({n for _, n in numbered})
