@@ -238,7 +238,7 @@ def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, ARRIVALS, COUNTRY_MAPPING, CITY_DEMOGRAPHICS, LISTEN_EVENTS, SONG_RECORDS
     )
     fact = I.fact_immigration(arrivals)
-    star = M.build_star("upsert", events, records)
+    star = M.dimensions("upsert", events, records)
     sp = M.songplays_upsert_rows(events, M.song_catalog(star["songs"], star["artists"]))
     return check_foreign_keys(
         [

@@ -1,5 +1,7 @@
 """Whole jobs on the smallest tables: their laws and golden counts."""
 
+import os
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from starloom.plans import immigration_jobs as IJ
 from starloom.plans import log_jobs as LJ
 from starloom.plans import music as M
 from starloom.plans import music_jobs as MJ
+from starloom.session import ensure_checkpoint_dir
 from starloom.tables import read_table
 
 
@@ -169,3 +172,18 @@ def test_quality_gate_job_passes(spark, sf0001):
 def test_jobs_run(spark, sf0001, job):
     first = job(spark, sf0001)
     assert first.columns and first.count() == job(spark, sf0001).count()
+
+
+COMPRESSED = {
+    "music_star_warehouse": MJ.music_star_warehouse,
+}
+
+
+@pytest.mark.parametrize("name", COMPRESSED)
+def test_wide_rows_are_kept_compressed(spark, sf0001, name):
+    ensure_checkpoint_dir(spark)
+    # Spark writes the rows of a checkpoint uncompressed
+    checkpoints = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = os.listdir(checkpoints)
+    assert COMPRESSED[name](spark, sf0001).count() > 0
+    assert os.listdir(checkpoints) == before
