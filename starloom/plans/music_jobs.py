@@ -247,16 +247,22 @@ def match_plays_whole_duration(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def star_join_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The upsert-profile fact joined to its four dimensions (left joins)."""
+    """The upsert-profile fact joined to its four dimensions (left joins).
+
+    The catalogue is the songs joined to their artists, so a play gets the title and
+    the artist's name of its song with the match, and is shuffled once for both.
+    """
     events, records = _inputs(spark, tables_dir)
     star = M.dimensions("upsert", events, records)
-    f = M.songplays_upsert_rows(events, M.song_catalog(star["songs"], star["artists"]))
+    plays = M.match_first(
+        M.plays(events, M.UPSERT_PLAY_REQUIRED), M.song_catalog(star["songs"], star["artists"]), ["song_id", "artist_id", "title", "artist_name"]
+    )
+    f = plays.select(
+        epoch_millis("ts").alias("start_time"), F.col("userId").alias("user_id"), "level", "title", "artist_name", F.col("sessionId").alias("session_id")
+    )
     users = star["users"].select("user_id", "first_name", "last_name", F.col("level").alias("user_level"))
-    songs = star["songs"].select("song_id", "title")
-    artists = star["artists"].select("artist_id", F.col("name").alias("artist_name"))
     time = star["time"].select("start_time", "hour", "weekday")
-    j = f.join(users, "user_id", "left").join(songs, "song_id", "left").join(artists, "artist_id", "left")
-    j = j.join(time, "start_time", "left")
+    j = f.join(users, "user_id", "left").join(time, "start_time", "left")
     return j.select(
         "start_time",
         "user_id",

@@ -1,7 +1,9 @@
 """Comparison of Spark results with DuckDB expected-result queries."""
 
+import contextlib
 import datetime
 import decimal
+import io
 import math
 import os
 
@@ -57,3 +59,10 @@ def assert_same(df, tables_dir: str, sql: str, ordered: bool = False):
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
         assert x == y, f"row {i}: {x} != {y}"
+
+
+def plan_of(df) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()

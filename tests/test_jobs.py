@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import duck
+from helpers import duck, plan_of
 from starloom.plans import immigration_jobs as IJ
 from starloom.plans import log_jobs as LJ
 from starloom.plans import music as M
@@ -187,3 +187,8 @@ def test_wide_rows_are_kept_compressed(spark, sf0001, name):
     before = os.listdir(checkpoints)
     assert COMPRESSED[name](spark, sf0001).count() > 0
     assert os.listdir(checkpoints) == before
+
+
+def test_star_join_takes_title_and_artist_with_the_match(spark, sf0001):
+    # one join each for the song with its artist, the user and the time
+    assert plan_of(MJ.star_join_plays(spark, sf0001)).count("LeftOuter") == 3
