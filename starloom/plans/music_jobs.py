@@ -563,7 +563,6 @@ def write_partitioned_songplays(spark: SparkSession, tables_dir: str) -> DataFra
     store.create("songplays", schema, partition_by=["year", "month"])
     fact = M.songplays_upsert(events, records)
     fact = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
-    fact = fact.checkpoint(eager=True)
     store.replace("songplays", fact, sort_within=["start_time"])
     march = fact.where((F.col("year") == 2021) & (F.col("month") == 3))
     store.overwrite_partition("songplays", {"year": 2021, "month": 3}, march, sort_within=["start_time"])

@@ -176,6 +176,7 @@ def test_jobs_run(spark, sf0001, job):
 
 COMPRESSED = {
     "music_star_warehouse": MJ.music_star_warehouse,
+    "write_partitioned_songplays": MJ.write_partitioned_songplays,
 }
 
 
