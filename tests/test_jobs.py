@@ -176,6 +176,7 @@ def test_jobs_run(spark, sf0001, job):
 
 COMPRESSED = {
     "music_star_warehouse": MJ.music_star_warehouse,
+    "second_run_row_counts": MJ.second_run_row_counts,
     "check_unique_keys": MJ.check_unique_keys,
     "write_partitioned_songplays": MJ.write_partitioned_songplays,
 }
