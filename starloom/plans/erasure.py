@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from starloom.operators.loads import TableStore
 from starloom.plans import music as M
 from starloom.plans.music_jobs import load_upsert_star
-from starloom.session import ensure_checkpoint_dir, new_workspace, prepare
+from starloom.session import new_workspace, prepare, stored_once
 from starloom.tables import LISTEN_EVENTS, SONG_RECORDS, read_table
 
 # Tables that hold listeners: the column that names them, and the order within a part.
@@ -45,8 +45,7 @@ def erase_cancelled_listeners(store: TableStore) -> None:
     The log comes last: it says who cancelled, so a run that was stopped half-way
     can be repeated.  Raises ``ValueError`` if a cancelled listener is left.
     """
-    ensure_checkpoint_dir(store.spark)
-    cancelled = cancelled_listeners(store.read(LISTEN_EVENTS)).checkpoint()
+    cancelled = stored_once(cancelled_listeners(store.read(LISTEN_EVENTS)), "cancelled_listeners")
     for name, (listener, order) in LISTENER_TABLES.items():
         keys = cancelled.withColumnRenamed("user_id", listener)
         store.delete(name, keys, sort_within=order)

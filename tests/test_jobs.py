@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck, plan_of
+from starloom.plans import erasure as E
 from starloom.plans import immigration_jobs as IJ
 from starloom.plans import log_jobs as LJ
 from starloom.plans import music as M
@@ -179,6 +180,7 @@ COMPRESSED = {
     "second_run_row_counts": MJ.second_run_row_counts,
     "check_unique_keys": MJ.check_unique_keys,
     "write_partitioned_songplays": MJ.write_partitioned_songplays,
+    "erase_cancelled_listeners": E.erase_cancelled_listeners_job,
 }
 
 
